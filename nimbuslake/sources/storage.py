@@ -95,14 +95,16 @@ class Files:
         return False
 
     def glob(self, pattern: str) -> list[str]:
-        """Paths matching a glob, listed and joined on the JVM side in one call."""
+        """Paths matching a glob (one listing call, then one call per path)."""
         fs = self._fs(pattern)
         statuses = fs.globStatus(self._path(pattern))
         if statuses is None or len(statuses) == 0:
             return []
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-        joined = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
-        return [x for x in joined.split("\n") if x]
+        return [str(paths[i]) for i in range(len(paths))]
+
+    def set_modification_time(self, path: str, epoch_ms: int) -> None:
+        self._fs(path).setTimes(self._path(path), int(epoch_ms), -1)
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small marker or pointer file, replacing any previous one."""
