@@ -256,3 +256,25 @@ def approx_heavy_capitals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_lines_read_back(spark: SparkSession, bronze_root: str) -> DataFrame:
     """Stored bronze lines under a bronze root."""
     return read_bronze_lines(spark, bronze_root)
+
+
+# ---- learned models ---------------------------------------------------------------
+
+def temperature_forecast(spark: SparkSession, tables_dir: str, split: int = FORECAST_SPLIT) -> DataFrame:
+    from nimbuslake.operators import learning
+    return learning.temperature_forecast(_obs(spark, tables_dir), split)
+
+
+def rain_next_hour_classifier(spark: SparkSession, tables_dir: str, split: int = FORECAST_SPLIT) -> DataFrame:
+    from nimbuslake.operators import learning
+    return learning.rain_next_hour(_obs(spark, tables_dir), split)
+
+
+def station_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from nimbuslake.operators import learning
+    return learning.station_anomalies(_obs(spark, tables_dir))
+
+
+def climate_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from nimbuslake.operators import learning
+    return learning.climate_profiles(_obs(spark, tables_dir), tables.locations(spark, tables_dir))
