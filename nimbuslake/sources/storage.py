@@ -82,6 +82,33 @@ class Files:
             out.append(it.next().getPath().toString())
         return out
 
+    def children(self, path: str) -> list[tuple[str, bool]]:
+        """(name, is_directory) of the entries directly under ``path``."""
+        fs = self._fs(path)
+        p = self._path(path)
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            out.append((st.getPath().getName(), bool(st.isDirectory())))
+        return out
+
+    def move_tree(self, src: str, dst: str, suffix: str = ".parquet") -> None:
+        """Merge the folder ``src`` into ``dst`` with as few renames as possible.
+
+        A sub-folder missing from ``dst`` moves whole; otherwise the walk goes
+        one level down. Data files (``suffix``) already present in ``dst`` are
+        left alone, so repeating an interrupted move is safe."""
+        fs = self._fs(dst)
+        if not fs.exists(self._path(dst)):
+            self.rename(src, dst)
+            return
+        for name, is_dir in self.children(src):
+            if is_dir:
+                self.move_tree(f"{src}/{name}", f"{dst}/{name}", suffix)
+            elif name.endswith(suffix) and not fs.exists(self._path(f"{dst}/{name}")):
+                fs.rename(self._path(f"{src}/{name}"), self._path(f"{dst}/{name}"))
+
     def has_file(self, path: str, suffix: str) -> bool:
         """True as soon as one file under ``path`` ends with ``suffix``."""
         fs = self._fs(path)
