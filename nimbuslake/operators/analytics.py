@@ -17,9 +17,12 @@ from nimbuslake.operators.joins import broadcast_if_small
 from nimbuslake.operators.sequence import range_window_mean, with_previous
 
 
-def timed_distinct(obs: DataFrame) -> DataFrame:
-    """Distinct stored rows that carry an observation time."""
-    return obs.where(F.col("current.dt").isNotNull()).dropDuplicates()
+def timed_distinct(obs: DataFrame, fields: list[str], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct stored rows that carry an observation time, cut down to
+    ``capital``, the named fields of ``current`` and the ``extra`` columns."""
+    from nimbuslake.operators.dedup import current_subset, distinct_rows
+    fields = ["dt"] + [f for f in fields if f != "dt"]
+    return distinct_rows(obs.where(F.col("current.dt").isNotNull()), ["capital", current_subset(fields), *extra])
 
 
 def with_local_day_hour(df: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -31,7 +34,7 @@ def _temp():
 
 
 def hourly_climate_stats(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    rows = with_local_day_hour(timed_distinct(obs), tz)
+    rows = with_local_day_hour(timed_distinct(obs, ["temp", "humidity"]), tz)
     return rows.groupBy("capital", "day", "hour").agg(
         F.count(F.lit(1)).alias("observations"),
         F.avg(_temp()).alias("avg_temp"), F.min(_temp()).alias("min_temp"), F.max(_temp()).alias("max_temp"),
@@ -41,7 +44,7 @@ def hourly_climate_stats(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 def climate_rollup(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Counts and mean temperature per (place, day, hour) with subtotals per
     (place, day), per place and overall; ``grouping_level`` 0 to 3."""
-    rows = with_local_day_hour(timed_distinct(obs), tz)
+    rows = with_local_day_hour(timed_distinct(obs, ["temp"]), tz)
     r = rows.rollup("capital", "day", "hour").agg(
         F.count(F.lit(1)).alias("observations"), F.avg(_temp()).alias("avg_temp"),
         F.grouping_id().alias("_gid"))
@@ -51,7 +54,7 @@ def climate_rollup(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 
 def daily_climate_summary(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    rows = with_local_day_hour(timed_distinct(obs), tz)
+    rows = with_local_day_hour(timed_distinct(obs, ["temp", "rain", "wind_gust"]), tz)
     rain = F.col("current.rain").getField("1h")
     return rows.groupBy("capital", "day").agg(
         F.count(F.lit(1)).alias("observations"),
@@ -65,7 +68,7 @@ def hottest_locations_daily(obs: DataFrame, top: int = 5, tz: str = DEFAULT_TZ)
     """The ``top`` hottest places of each local day by maximum temperature.
 
     The ranking window runs over one row per (day, place), already aggregated."""
-    rows = with_local_day_hour(timed_distinct(obs), tz)
+    rows = with_local_day_hour(timed_distinct(obs, ["temp"]), tz)
     daily = rows.groupBy("day", "capital").agg(F.max(_temp()).alias("max_temp")).where(F.col("max_temp").isNotNull())
     w = Window.partitionBy("day").orderBy(F.col("max_temp").desc(), F.col("capital").asc())
     return (daily.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
@@ -73,7 +76,7 @@ def hottest_locations_daily(obs: DataFrame, top: int = 5, tz: str = DEFAULT_TZ)
 
 
 def condition_frequency(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    rows = with_local_day_hour(timed_distinct(obs), tz)
+    rows = with_local_day_hour(timed_distinct(obs, ["weather"]), tz)
     return (rows.withColumn("main", first_condition().getField("main"))
             .groupBy("capital", "day", "main").agg(F.count(F.lit(1)).alias("observations")))
 
@@ -82,7 +85,7 @@ def condition_severity_daily(obs: DataFrame, codes: DataFrame, tz: str = DEFAULT
     """Worst severity of each place's local day from its primary conditions.
 
     The condition list is a small fixed dimension; it is broadcast after a size check."""
-    rows = with_local_day_hour(timed_distinct(obs), tz).withColumn("_id", first_condition().getField("id"))
+    rows = with_local_day_hour(timed_distinct(obs, ["weather"]), tz).withColumn("_id", first_condition().getField("id"))
     sev = codes.select(F.col("code").alias("_id"), "severity")
     j = rows.join(broadcast_if_small(sev), "_id", "left")
     return j.groupBy("capital", "day").agg(
@@ -103,7 +106,7 @@ def condition_transitions(obs: DataFrame) -> DataFrame:
 
 
 def _finite_temp_rows(obs: DataFrame) -> DataFrame:
-    return timed_distinct(obs).where(is_finite_number(F.col("current.temp")))
+    return timed_distinct(obs, ["temp"]).where(is_finite_number(F.col("current.temp")))
 
 
 def rolling_temperature(obs: DataFrame, lookback: int = 10800) -> DataFrame:
@@ -125,7 +128,7 @@ def temperature_anomaly(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 def daylight_length(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Sunset minus sunrise of each place's latest reading of the local day."""
     c = F.col("current")
-    rows = with_local_day_hour(timed_distinct(obs), tz).where(
+    rows = with_local_day_hour(timed_distinct(obs, ["sunrise", "sunset"]), tz).where(
         c.getField("sunrise").isNotNull() & c.getField("sunset").isNotNull())
     length = c.getField("sunset") - c.getField("sunrise")
     return (rows.groupBy("capital", "day").agg(F.max(F.struct(c.getField("dt"), length)).alias("_b"))
@@ -137,7 +140,7 @@ def windiest_observations(obs: DataFrame, top: int = 20) -> DataFrame:
 
     Plans as a top-k: each task keeps only its best ``top`` rows."""
     gust = F.col("current.wind_gust")
-    rows = timed_distinct(obs).where(is_finite_number(gust)).select(
+    rows = timed_distinct(obs, ["wind_gust", "wind_speed"]).where(is_finite_number(gust)).select(
         "capital", F.col("current.dt").alias("dt"), gust.alias("wind_gust"),
         F.col("current.wind_speed").alias("wind_speed"))
     order = [F.col("wind_gust").desc(), F.col("capital").asc(), F.col("dt").asc(), F.col("wind_speed").desc_nulls_last()]
@@ -150,7 +153,7 @@ def fog_risk_daily(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     c = F.col("current")
     t, d = c.getField("temp"), c.getField("dew_point")
     fog = is_finite_number(t) & is_finite_number(d) & ((t - d) <= 2.5) & (c.getField("humidity") >= 90)
-    rows = with_local_day_hour(timed_distinct(obs), tz)
+    rows = with_local_day_hour(timed_distinct(obs, ["temp", "dew_point", "humidity"]), tz)
     return rows.groupBy("capital", "day").agg(
         F.count(F.lit(1)).alias("observations"), F.count(F.when(fog, 1)).alias("fog_risk_observations"))
 

@@ -133,15 +133,31 @@ def climate_range_checks(obs: DataFrame) -> DataFrame:
 
 
 def duplicate_observations(obs: DataFrame) -> DataFrame:
-    """Groups of rows identical in every column (NULL = NULL, NaN = NaN), with their size."""
+    """Groups of rows identical in every column (NULL = NULL, NaN = NaN), with their size.
+
+    Only rows whose fingerprint repeats are grouped on all their columns."""
+    from nimbuslake.operators.dedup import repeated_rows
+    obs = repeated_rows(obs)
     return (obs.groupBy(*obs.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
             .select("capital", F.col("current.dt").alias("dt"), "landed_at", "copies"))
 
 
 def dedup_observations(obs: DataFrame) -> DataFrame:
-    """One row per distinct stored row. Copies collapse on the map side before
-    the shuffle, so a row repeated millions of times costs one row per task."""
-    return obs.dropDuplicates()
+    """One row per distinct stored row.
+
+    Rows whose fingerprint is unique pass through without a shuffle; only
+    candidate copies are deduplicated on all columns, where copies collapse on
+    the map side first, so a row repeated millions of times costs one row per
+    task."""
+    from nimbuslake.operators.dedup import distinct_rows
+    return distinct_rows(obs, obs.columns)
+
+
+def dropped_copies(obs: DataFrame) -> int:
+    """How many stored rows the deduplication removes (for the run report)."""
+    from nimbuslake.operators.dedup import repeated_rows
+    rep = repeated_rows(obs)
+    return rep.count() - rep.dropDuplicates().count()
 
 
 def duplicate_contents(files: DataFrame) -> DataFrame:
@@ -246,8 +262,9 @@ def poll_latency_stats(polls: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 def fetch_delay_percentiles(obs: DataFrame) -> DataFrame:
     """Per place: distinct observations and the delay from observation to landing (p50, p95, max)."""
-    rows = dedup_observations(obs.where(F.col("current.dt").isNotNull()))
-    d = rows.select("capital", (tm.instant_epoch_seconds("landed_at") - F.col("current.dt")).alias("delay"))
+    from nimbuslake.operators.dedup import distinct_rows
+    rows = distinct_rows(obs.where(F.col("current.dt").isNotNull()), ["capital", "landed_at", F.col("current.dt").alias("dt")])
+    d = rows.select("capital", (tm.instant_epoch_seconds("landed_at") - F.col("dt")).alias("delay"))
     return d.groupBy("capital").agg(
         F.count(F.lit(1)).alias("observations"),
         nearest_rank("delay", 0.5).cast("bigint").alias("p50_delay"),
