@@ -128,11 +128,10 @@ def status_gate(responses: DataFrame) -> DataFrame:
 
 
 def rejected_polls(responses: DataFrame) -> DataFrame:
-    """Each rejected poll with its failing statuses and bodies, for the report."""
+    """The failing responses of each rejected poll (status and body), one row each."""
     gated = status_gate(responses).where(~F.col("accepted"))
-    failing = gated.where(~F.col("status_code").eqNullSafe(200))
-    return failing.groupBy("poll_id").agg(
-        F.collect_list(F.struct("response_id", "location_name", "status_code", "body")).alias("failures"))
+    return gated.where(~F.col("status_code").eqNullSafe(200)).select(
+        "poll_id", "response_id", "location_name", "status_code", "body")
 
 
 def require_all_accepted(responses: DataFrame) -> None:

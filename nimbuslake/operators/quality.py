@@ -274,3 +274,31 @@ def fetch_delay_percentiles(obs: DataFrame) -> DataFrame:
 
 def valid_locations(locations: DataFrame) -> DataFrame:
     return locations.where(valid_coordinates(F.col("latitude"), F.col("longitude")))
+
+
+def run_duration_stats(runs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per local day of the attempt start: attempts, runs, failures, rows read by
+    successful attempts and the 95th-percentile duration of finished attempts."""
+    attempts = runs.dropDuplicates(["run_id", "attempt"])
+    secs = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1_000_000)
+    return (attempts.withColumn("day", tm.instant_local_date("started_at", tz))
+            .withColumn("duration_seconds", secs)
+            .groupBy("day").agg(
+                F.count(F.lit(1)).alias("attempts"), F.countDistinct("run_id").alias("runs"),
+                F.count(F.when(F.col("status") == "failed", 1)).alias("failed_attempts"),
+                F.sum(F.when(F.col("status") == "success", F.col("rows_read"))).alias("rows_read"),
+                nearest_rank("duration_seconds", 0.95).alias("p95_duration_seconds")))
+
+
+def bronze_observation_reconciliation(files: DataFrame, obs: DataFrame) -> DataFrame:
+    """Per place and landing date: landed files, observations they parse into
+    (NULL-dt and unparsable ones included, as the reader yields them) and rows in
+    the observation store, so a load that lost or repeated rows stands out."""
+    from nimbuslake.sources.bronze import parse_payloads
+    parsed = parse_payloads(files.select("path", "capital", "date", "content"), "content")
+    bronze = parsed.groupBy("capital", "date").agg(
+        F.countDistinct("path").alias("bronze_files"), F.count(F.lit(1)).alias("bronze_rows"))
+    stored = obs.groupBy("capital", "date").agg(F.count(F.lit(1)).alias("observation_rows"))
+    j = bronze.join(stored, ["capital", "date"], "full_outer").na.fill(0, ["bronze_files", "bronze_rows", "observation_rows"])
+    return j.select("capital", "date", "bronze_files", "bronze_rows", "observation_rows",
+                    (F.col("observation_rows") - F.col("bronze_rows")).alias("difference"))

@@ -278,3 +278,15 @@ def station_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame
 def climate_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from nimbuslake.operators import learning
     return learning.climate_profiles(_obs(spark, tables_dir), tables.locations(spark, tables_dir))
+
+
+# ---- operational reports -------------------------------------------------------
+
+def run_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts, failures, rows read and p95 attempt duration per local day of the load's run log."""
+    return q.run_duration_stats(tables.ingest_runs(spark, tables_dir))
+
+
+def bronze_observation_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files and their parsed rows against the observation store, per place and landing date."""
+    return q.bronze_observation_reconciliation(tables.bronze_files(spark, tables_dir), _obs(spark, tables_dir))

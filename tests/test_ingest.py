@@ -51,7 +51,7 @@ def test_status_gate_is_all_or_nothing(spark):
     gated = {r.response_id: r.accepted for r in ing.status_gate(_responses(spark)).collect()}
     assert gated == {1: True, 2: True, 3: True, 4: False, 5: False, 6: True, 7: True}
     rejected = ing.rejected_polls(_responses(spark)).collect()
-    assert [(r.poll_id, [f.response_id for f in r.failures]) for r in rejected] == [(2, [5])]
+    assert [(r.poll_id, r.response_id, r.status_code) for r in rejected] == [(2, 5, None)]
     with pytest.raises(RuntimeError):
         ing.require_all_accepted(_responses(spark))
 
@@ -88,3 +88,15 @@ def test_bronze_ingest_law(spark, sample_dir):
     back = read_bronze_lines(spark, newest)
     from collections import Counter
     assert Counter(tuple(r) for r in back.collect()) == Counter((r.capital, r.date, r.line) for r in stored.collect())
+
+
+def test_reconciliation_counts_parsed_rows(spark, sample_dir):
+    from nimbuslake.operators.quality import bronze_observation_reconciliation
+    from nimbuslake.sources import tables
+    from nimbuslake.sources.bronze import parse_payloads
+    files = tables.bronze_files(spark, sample_dir)
+    rec = bronze_observation_reconciliation(files, tables.observations(spark, sample_dir))
+    totals = rec.agg(F.sum("bronze_files"), F.sum("bronze_rows"), F.sum("observation_rows")).first()
+    assert totals[0] == files.count()
+    assert totals[1] == parse_payloads(files.select("path", "capital", "date", "content"), "content").count()
+    assert totals[2] == tables.observations(spark, sample_dir).count()
