@@ -145,3 +145,11 @@ def test_every_silver_table_builds(spark, odd_dir):
     obs = tables.observations(spark, odd_dir)
     for t in SILVER_TABLES:
         assert silver_rows(t, obs).count() >= 0
+
+
+def test_parse_modes(spark):
+    import pytest
+    assert parse_payloads(_files(spark), "content", "DROPMALFORMED").where(F.col("path") == "b/4.json").count() == 0
+    assert parse_payloads(_files(spark), "content").where(F.col("path") == "b/4.json").count() == 1
+    with pytest.raises(Exception):
+        parse_payloads(_files(spark), "content", "FAILFAST").count()
