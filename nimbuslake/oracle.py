@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what queries return, read from the
+"""SQL (DuckDB dialect) stating what queries return, read from the
 ``.sql`` files beside the jobs. The tables are expected as views under their
 own names (observations, locations, ...). The test suite compares each job
 with its SQL."""

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as its SQL in DuckDB."""
+"""Every job that has expected-result SQL returns the same rows as that SQL in DuckDB."""
 
 import os
 
@@ -25,7 +25,7 @@ SCALES = os.environ.get("ORACLE_SCALES", "sf0.001,odd").split(",")
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     from tests.conftest import data_root
     tables_dir = str(data_root() / scale)
     assert_same(job(name)(spark, tables_dir), tables_dir, ORACLE_SQL[name])
