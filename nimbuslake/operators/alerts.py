@@ -93,10 +93,12 @@ def sender_normalization(obs: DataFrame) -> DataFrame:
 
 def alert_text_search(obs: DataFrame, term: str) -> DataFrame:
     """Alert elements whose description contains ``term``, ignoring case and accents."""
-    el = alert_elements(obs, timed_only=False)
+    el = alert_elements(obs, timed_only=False).where(F.col("description").isNotNull())
     needle = fold_accents_value(term)
-    hit = F.contains(fold_accents("description"), F.lit(needle))
-    return el.where(F.col("description").isNotNull() & hit).select("capital", "dt", "sender_name", "event", "start")
+    # The same alert text repeats across observations: normalise each distinct text once.
+    texts = el.select("description").distinct()
+    hits = texts.where(F.contains(fold_accents("description"), F.lit(needle)))
+    return el.join(hits, "description", "left_semi").select("capital", "dt", "sender_name", "event", "start")
 
 
 def alert_climate_asof(obs: DataFrame) -> DataFrame:
