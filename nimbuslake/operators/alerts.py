@@ -111,3 +111,14 @@ def alert_climate_asof(obs: DataFrame) -> DataFrame:
     ids = alert_identities(obs)
     out = asof_last(points, ids, ["capital"], "dt", "start", ["temp", "humidity"])
     return out.select(*ALERT_IDENTITY, F.col("asof_time").alias("obs_dt"), "temp", "humidity")
+
+
+def expired_alerts_report(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per place and local observation day: alert elements still carried after
+    their end, and how many distinct alerts they are. Silver keeps such alerts,
+    so this shows how much of the alert table is stale."""
+    el = alert_elements(obs).where(F.col("end").isNotNull() & (F.col("dt") > F.col("end")))
+    ident = F.struct(*[F.col(c) for c in ALERT_IDENTITY[1:]])
+    return (el.withColumn("day", tm.local_day("dt", tz)).groupBy("capital", "day")
+            .agg(F.count(F.lit(1)).alias("expired_elements"), F.countDistinct(ident).alias("expired_alerts"),
+                 F.max(F.col("dt") - F.col("end")).alias("max_seconds_past_end")))

@@ -290,3 +290,8 @@ def run_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_observation_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files and their parsed rows against the observation store, per place and landing date."""
     return q.bronze_observation_reconciliation(tables.bronze_files(spark, tables_dir), _obs(spark, tables_dir))
+
+
+def expired_alerts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert elements still carried after their end, per place and local day."""
+    return al.expired_alerts_report(_obs(spark, tables_dir))
