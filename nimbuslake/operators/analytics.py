@@ -64,14 +64,20 @@ def daily_climate_summary(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         F.max(clean_double(F.col("current.wind_gust"))).alias("max_wind_gust"))
 
 
-def hottest_locations_daily(obs: DataFrame, top: int = 5, tz: str = DEFAULT_TZ) -> DataFrame:
+def hottest_locations_daily(obs: DataFrame, top: int = 5, tz: str = DEFAULT_TZ, buckets: int = 64) -> DataFrame:
     """The ``top`` hottest places of each local day by maximum temperature.
 
-    The ranking window runs over one row per (day, place), already aggregated."""
+    Ranked in two levels so a day with very many places never sorts in one
+    task: the best ``top`` per (day, hash bucket of place) first, then the
+    best ``top`` of the day among at most ``top * buckets`` candidates."""
     rows = with_local_day_hour(timed_distinct(obs, ["temp"]), tz)
     daily = rows.groupBy("day", "capital").agg(F.max(_temp()).alias("max_temp")).where(F.col("max_temp").isNotNull())
-    w = Window.partitionBy("day").orderBy(F.col("max_temp").desc(), F.col("capital").asc())
-    return (daily.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    order = [F.col("max_temp").desc(), F.col("capital").asc()]
+    bucketed = daily.withColumn("_bucket", F.pmod(F.xxhash64("capital"), F.lit(buckets)))
+    local = (bucketed.withColumn("_r", F.row_number().over(Window.partitionBy("day", "_bucket").orderBy(*order)))
+             .where(F.col("_r") <= top))
+    w = Window.partitionBy("day").orderBy(*order)
+    return (local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
             .select("day", "rank", "capital", "max_temp"))
 
 
