@@ -51,16 +51,20 @@ def zero_fill_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFr
     return df.withColumns({c: zero_if_missing(F.col(c), schema[c]) for c in columns if types[c] in numeric})
 
 
-def climate_rows(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """One flat row of current readings per observation with a time."""
-    flat = precipitation_columns(flatten_current(with_observation_time(obs)))
+def climate_rows(obs: DataFrame, tz: str = DEFAULT_TZ, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One flat row of current readings per observation with a time.
+
+    ``carry`` names input columns kept after the climate columns (for example
+    ``landed_at`` for a merge that needs to know which delivery is newest)."""
+    timed = with_observation_time(obs)
+    flat = precipitation_columns(timed.select("capital", *current_fields(), *carry))
     local = flat.withColumns({
         "day": tm.local_day("dt", tz),
         "hour": tm.local_hour("dt", tz),
     })
     local = epoch_columns_to_local(local, ["dt", "sunrise", "sunset"], tz)
     filled = zero_fill_numeric(local, CLIMATE_NUMERIC)
-    return filled.select(*[f.name for f in CLIMATE_SCHEMA.fields])
+    return filled.select(*[f.name for f in CLIMATE_SCHEMA.fields], *carry)
 
 
 def weather_rows(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -20,7 +20,7 @@ from nimbuslake.operators.selection import newer_than_mark as mark_filter
 from nimbuslake.plans.incremental import (
     IncrementalLoader, backfill, run_log_mark, silver_partition_report, stage_batch as freeze_batch,
 )
-from nimbuslake.schemas import CLIMATE_NUMERIC, CLIMATE_SCHEMA
+from nimbuslake.schemas import CLIMATE_NUMERIC
 from nimbuslake.sources import bronze as br
 from nimbuslake.sources import tables
 from nimbuslake.sources.silver import merge_climate, silver_preview as preview, silver_scan, silver_sink
@@ -208,19 +208,10 @@ def silver_upsert(spark: SparkSession, tables_dir: str, cutoff_local: str = "202
     root = new_work_dir(spark, "silver")
     obs = tables.observations(spark, tables_dir).where(F.col("current.dt").isNotNull())
     cutoff = tm.local_text_to_epoch(F.lit(cutoff_local), tz)
-    rows = _climate_with_landing(obs, tz)
+    rows = st.climate_rows(obs, tz, carry=("landed_at",))
     first = rows.where(F.unix_micros("landed_at") < cutoff * F.lit(1_000_000))
     rest = rows.where(F.unix_micros("landed_at") >= cutoff * F.lit(1_000_000))
     merge_climate(spark, root, first)
     merge_climate(spark, root, rest)
     merge_climate(spark, root, rest)
     return silver_scan(spark, root, "climate")
-
-
-def _climate_with_landing(obs: DataFrame, tz: str) -> DataFrame:
-    """Climate rows plus the landing time of the observation they came from."""
-    cols = [f.name for f in CLIMATE_SCHEMA.fields]
-    flat = st.precipitation_columns(obs.select("capital", "current.*", "landed_at"))
-    local = flat.withColumns({"day": tm.local_day("dt", tz), "hour": tm.local_hour("dt", tz)})
-    local = st.epoch_columns_to_local(local, ["dt", "sunrise", "sunset"], tz)
-    return st.zero_fill_numeric(local, CLIMATE_NUMERIC).select(*cols, "landed_at")
