@@ -23,7 +23,7 @@ from nimbuslake.plans.incremental import (
 from nimbuslake.schemas import CLIMATE_NUMERIC
 from nimbuslake.sources import bronze as br
 from nimbuslake.sources import tables
-from nimbuslake.sources.silver import merge_climate, silver_preview as preview, silver_scan, silver_sink
+from nimbuslake.sources.silver import merge_climate, silver_preview as preview, silver_scan, silver_sink, sink_tables
 from nimbuslake.sources.storage import new_work_dir
 
 # The example run: resume after 2026-03-15 12:00:00 local (epoch seconds) up to landing date 2026-03-20.
@@ -189,8 +189,7 @@ def silver_consistency_check(spark: SparkSession, tables_dir: str, tz: str = DEF
     """Rows per place and day in each written silver table; climate and weather must agree."""
     root = new_work_dir(spark, "silver")
     obs = tables.observations(spark, tables_dir)
-    for t in SILVER_TABLES:
-        silver_sink(st.silver_rows(t, obs, tz), root, t)
+    sink_tables({t: st.silver_rows(t, obs, tz) for t in SILVER_TABLES}, root)
     counts = None
     for t in SILVER_TABLES:
         c = (silver_scan(spark, root, t).groupBy("capital", "day")
