@@ -18,9 +18,10 @@ _STR_MAP = "map<string,string>"
 
 
 def _is_valid_json(line: Column, parsed: Column) -> Column:
-    """Strict JSON parses as a variant; JSON that uses NaN or Infinity (which the
-    lenient payload reader accepts) still parses against the payload schema."""
-    return F.try_parse_json(line).isNotNull() | parsed.isNotNull()
+    """Text parses against the payload schema (leniently: NaN and Infinity are
+    accepted) or, failing that, as strict JSON of any shape. The OR short-
+    circuits, so the strict parse runs only for the few files the first rejects."""
+    return parsed.isNotNull() | F.try_parse_json(line).isNotNull()
 
 
 def quarantine_reasons(files: DataFrame) -> DataFrame:
