@@ -122,3 +122,20 @@ def expired_alerts_report(obs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return (el.withColumn("day", tm.local_day("dt", tz)).groupBy("capital", "day")
             .agg(F.count(F.lit(1)).alias("expired_elements"), F.countDistinct(ident).alias("expired_alerts"),
                  F.max(F.col("dt") - F.col("end")).alias("max_seconds_past_end")))
+
+
+def alert_arrival_delay(obs: DataFrame) -> DataFrame:
+    """How long after an alert starts it is first seen in an observation, per event.
+
+    Delay is the first observation time carrying the alert minus its start
+    (negative when an alert is announced ahead). Per event: distinct alerts with
+    a start, nearest-rank median and 95th percentile, and the maximum."""
+    from nimbuslake.operators.quality import nearest_rank
+    firsts = (alert_elements(obs).where(F.col("start").isNotNull())
+              .groupBy(*ALERT_IDENTITY).agg(F.min("dt").alias("first_seen_dt")))
+    d = firsts.withColumn("delay", F.col("first_seen_dt") - F.col("start"))
+    return d.groupBy("event").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        nearest_rank("delay", 0.5).cast("bigint").alias("p50_delay_seconds"),
+        nearest_rank("delay", 0.95).cast("bigint").alias("p95_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"))

@@ -295,3 +295,8 @@ def bronze_observation_reconciliation(spark: SparkSession, tables_dir: str) -> D
 def expired_alerts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert elements still carried after their end, per place and local day."""
     return al.expired_alerts_report(_obs(spark, tables_dir))
+
+
+def alert_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event type: how long after their start alerts are first seen in observations."""
+    return al.alert_arrival_delay(_obs(spark, tables_dir))
