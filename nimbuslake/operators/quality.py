@@ -55,16 +55,16 @@ def bronze_good_files(files: DataFrame) -> DataFrame:
 def schema_drift(files: DataFrame) -> DataFrame:
     """JSON keys that landed files carry but the payload schema does not declare.
 
-    Keys are read leniently (NaN allowed) from each top-level object, or each
-    element of a top-level array; keys inside ``current`` are named ``current.key``."""
+    Each top-level object, or each element of a top-level array, is read as a
+    lenient key map (NaN allowed); text that is not valid JSON yields no
+    object, so it contributes no keys. Keys inside ``current`` are named
+    ``current.key``. Only keys are parsed, never the whole payload."""
     line = single_line("content")
-    parsed = F.from_json(line, PAYLOAD_ARRAY_SCHEMA)
-    valid = files.where(_is_valid_json(line, parsed)).withColumn("_line", line)
-    first = F.substring(F.ltrim(F.col("_line")), 1, 1)
-    objects = (F.when(first == "{", F.array(F.col("_line")))
-               .when(first == "[", F.from_json(F.col("_line"), "array<string>")))
-    obj = valid.select("path", "landed_at", F.explode(objects).alias("_o"))
-    obj = obj.withColumn("_m", F.from_json("_o", _STR_MAP))
+    first = F.substring(F.ltrim(line), 1, 1)
+    objects = (F.when(first == "{", F.array(line))
+               .when(first == "[", F.from_json(line, "array<string>")))
+    obj = files.select("path", "landed_at", F.explode(objects).alias("_o"))
+    obj = obj.withColumn("_m", F.from_json("_o", _STR_MAP)).where(F.col("_m").isNotNull())
     top = obj.select("path", "landed_at", F.explode(F.map_keys("_m")).alias("k"))
     top = top.where(~F.col("k").isin(*PAYLOAD_FIELDS)).select("path", "landed_at", F.col("k").alias("key_path"))
     cur = obj.select("path", "landed_at",
