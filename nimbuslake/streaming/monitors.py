@@ -96,9 +96,10 @@ def hourly_watermarked(stream: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Hourly per-place statistics over event time with a watermark.
 
     Each window is emitted once, after the watermark (latest event time seen
-    minus ``delay``) passes its end; rows arriving for a window already
-    closed are dropped. State for closed windows is discarded, so the state
-    stays bounded however long the stream runs."""
+    minus ``delay``) passes its end; a row arriving after its window was
+    emitted is dropped (Spark filters late rows against the watermark of the
+    previous micro-batch). State for closed windows is discarded, so the
+    state stays bounded however long the stream runs."""
     dtc = F.col("current.dt")
     t = clean_double(F.col("current.temp"))
     timed = stream.where(dtc.isNotNull()).withColumn("event_time", tm.epoch_to_timestamp(dtc))
