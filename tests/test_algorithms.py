@@ -59,7 +59,9 @@ def test_geo_matches_brute_force(spark):
     rnd = random.Random(3)
     pts = [(i, rnd.uniform(-30, 5), rnd.uniform(-70, -35)) for i in range(1, 41)]
     pts += [(41, pts[0][1], pts[0][2]), (42, pts[0][1], pts[0][2]), (43, None, 1.0), (44, 95.0, 1.0),
-            (45, pts[5][1] + 0.1, pts[5][2])]
+            (45, pts[5][1] + 0.1, pts[5][2]),
+            # Across the antimeridian and around the pole, where a lat/lon grid would split neighbours.
+            (46, 0.1, 179.99), (47, -0.1, -179.99), (48, 89.9, 10.0), (49, 89.9, -170.0), (50, -89.95, 0.0)]
     df = spark.createDataFrame(pts, "location_id BIGINT, latitude DOUBLE, longitude DOUBLE")
     valid = [(i, la, lo) for i, la, lo in pts if la is not None and -90 <= la <= 90]
     near = {r.location_id: (r.nearest_id, r.distance_km) for r in geo.nearest_location(spark, df).collect()}
