@@ -18,11 +18,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def epoch_to_utc_ntz(epoch_seconds) -> Column:
-    """Epoch seconds as a zone-less UTC wall-clock value."""
-    return _timestampadd("SECOND", _col(epoch_seconds))
-
-
 def _timestampadd(unit: str, amount: Column) -> Column:
     return F.timestamp_add(unit, amount, F.expr(_NTZ_EPOCH))
 
@@ -68,13 +63,6 @@ def local_text_to_epoch(text, tz: str = DEFAULT_TZ) -> Column:
     return F.timestamp_diff("SECOND", F.expr(_NTZ_EPOCH), utc).cast("bigint")
 
 
-def local_date_to_epoch(day, tz: str = DEFAULT_TZ) -> Column:
-    """Epoch seconds of local midnight at the start of a DATE column."""
-    local = _col(day).cast("timestamp_ntz")
-    utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), local)
-    return F.timestamp_diff("SECOND", F.expr(_NTZ_EPOCH), utc).cast("bigint")
-
-
 def epoch_to_timestamp(epoch_seconds) -> Column:
     """Epoch seconds as a TIMESTAMP instant (for event-time windows and watermarks)."""
     return F.timestamp_seconds(_col(epoch_seconds))

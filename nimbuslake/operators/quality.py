@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from nimbuslake import DEFAULT_TZ
 from nimbuslake.functions import time as tm
-from nimbuslake.functions.geo import valid_coordinates
 from nimbuslake.functions.readings import is_finite_number
 from nimbuslake.operators.joins import broadcast_if_small
 from nimbuslake.operators.sequence import with_previous
@@ -273,10 +272,6 @@ def fetch_delay_percentiles(obs: DataFrame) -> DataFrame:
         F.max("delay").alias("max_delay"))
 
 
-def valid_locations(locations: DataFrame) -> DataFrame:
-    return locations.where(valid_coordinates(F.col("latitude"), F.col("longitude")))
-
-
 def run_duration_stats(runs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per local day of the attempt start: attempts, runs, failures, rows read by
     successful attempts and the 95th-percentile duration of finished attempts."""

@@ -15,7 +15,7 @@ from nimbuslake.operators import geo
 from nimbuslake.operators import ingest as ing
 from nimbuslake.operators import quality as q
 from nimbuslake.sources import tables
-from nimbuslake.sources.bronze import bronze_sink, flatten_observation, read_bronze_lines
+from nimbuslake.sources.bronze import bronze_sink, flatten_observation
 from nimbuslake.sources.storage import new_work_dir
 
 # Instants used by the example reports (epoch seconds).
@@ -253,11 +253,6 @@ def approx_heavy_capitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ap.heavy_capitals(_obs(spark, tables_dir))
 
 
-def bronze_lines_read_back(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """Stored bronze lines under a bronze root."""
-    return read_bronze_lines(spark, bronze_root)
-
-
 # ---- learned models ---------------------------------------------------------------
 
 def temperature_forecast(spark: SparkSession, tables_dir: str, split: int = FORECAST_SPLIT) -> DataFrame:

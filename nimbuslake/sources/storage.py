@@ -71,17 +71,6 @@ class Files:
             return []
         return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
 
-    def list_files(self, path: str, recursive: bool = True) -> list[str]:
-        fs = self._fs(path)
-        p = self._path(path)
-        if not fs.exists(p):
-            return []
-        out = []
-        it = fs.listFiles(p, recursive)
-        while it.hasNext():
-            out.append(it.next().getPath().toString())
-        return out
-
     def children(self, path: str) -> list[tuple[str, bool]]:
         """(name, is_directory) of the entries directly under ``path``."""
         fs = self._fs(path)
