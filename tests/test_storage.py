@@ -92,6 +92,8 @@ def test_incremental_runs_rerun_and_backfill(spark, sample_dir):
     batch = obs.where(F.col("date").between("2026-03-15", as_of) & (F.col("current.dt") > mark))
     assert loader.current_mark() == batch.agg(F.max("current.dt")).first()[0]
     assert sum(v for (t, *_), v in expected.items() if t == "climate") == batch.count()
+    in_range = obs.where(F.col("date").between("2026-03-15", as_of))
+    assert loader.null_dt_rows(runs) == in_range.where(F.col("current.dt").isNull()).count()
     # A run that dies after publishing climate is finished by the next run, without duplicates.
     broken = new_work_dir(spark, "lake")
     l2 = IncrementalLoader(spark, f"{broken}/silver", f"{broken}/state")
