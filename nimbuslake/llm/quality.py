@@ -151,7 +151,9 @@ def with_quality(docs: DataFrame, text: str = "text", most_character_distance: f
 
 def good_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents that pass, with their own columns."""
-    return with_quality(docs, **options).where("quality.kept").select(*docs.columns)
+    judged = with_quality(docs, **options)
+    # a filter on the verdict itself would move down and compute all counts once for each mention
+    return judged.withColumn("quality", F.explode(F.array("quality"))).where("quality.kept").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,8 +64,7 @@ def fragment_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets share at least one if their similarity is
     ``percent`` or more and they are not equal.
 
-    A part of fewer than four n-grams says little, so such parts count only in
-    pairs; as two parts at least are equal, nothing is lost."""
+    A part of very few n-grams says little, so such parts count only in pairs; as two parts at least are equal, nothing is lost."""
     n = len(hashes)
     partner = n * 100 // percent
     limits = size_classes(partner)
@@ -80,7 +79,7 @@ def fragment_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
         begin = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         sums[part[begin]] = np.add.reduceat(mix(hashes), begin)
         named = mix(mix(sums, count.astype(U)), (np.arange(cuts) + (c << 32)).astype(U))
-        weak = count < (4 if cuts <= 1024 else 2)
+        weak = count < (4 if percent >= 90 and cuts <= 1024 else 2)
         keys.append(named[~weak])
         a, b = np.triu_indices(int(weak.sum()), 1)
         keys.append(mix(named[weak][a], named[weak][b]))
