@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nimbuslake.llm.arrow import add_columns, pieces, sorted_groups
+from nimbuslake.llm.arrow import add_columns, pieces, sorted_groups, written
 from nimbuslake.llm.words import U, mask_to_runs, mix
 
 STRETCH = "id bigint, name bigint, content bigint, at bigint, size bigint, inner boolean"
@@ -72,6 +72,7 @@ def covered(docs: DataFrame, shared: DataFrame, width: int, cut: Callable, windo
     function from (row, at, length) to the bytes of that part of a text, and
     ``window_hashes(list of bytes)`` the hashes of all windows in such parts,
     and where each part's begin."""
+    shared = written(shared, "shared-stretches")
     distinct, compare = _open_stretches(shared)
     wanted = compare.groupBy(F.col("first.id").alias("id")).agg(
         F.collect_list(F.struct("name", "content", "first.at", "first.size")).alias("parts"))
@@ -80,7 +81,7 @@ def covered(docs: DataFrame, shared: DataFrame, width: int, cut: Callable, windo
         for rows in pieces(batches, "text"):
             take, out = cut(rows), []
             for k, (i, parts) in enumerate(zip(rows.column("id").to_pylist(), rows.column("parts").to_pylist(), strict=True)):
-                out += [(p["name"], p["content"], i, take(k, p["at"], p["size"] + width - 1)) for p in parts]
+                out += [(p["name"], p["content"], i, take(k, p["at"], p["size"] + width - 1)) for p in parts or ()]
             columns = list(zip(*out, strict=True)) or [()] * 4
             types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
@@ -109,7 +110,8 @@ def covered(docs: DataFrame, shared: DataFrame, width: int, cut: Callable, windo
                  pa.array(low - base[row]), pa.array(high - base[row])],
                 names=["name", "content", "low", "high"])
 
-    sliced = docs.join(wanted, "id").select("id", "text", "parts").mapInArrow(contents, "name bigint, content bigint, id bigint, data binary")
+    # a left join, as in with_removed(): both read one exchange of the texts
+    sliced = docs.join(wanted, "id", "left").select("id", "text", "parts").mapInArrow(contents, "name bigint, content bigint, id bigint, data binary")
     partly = (sliced.repartition("name").sortWithinPartitions("name")
               .mapInArrow(repeated, "name bigint, content bigint, low bigint, high bigint"))
     known = shared.join(distinct, ["name", "content"])

@@ -13,6 +13,8 @@ Suffixes that met are then compared window by window, byte for byte."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,22 +60,20 @@ class SuffixIndex:
     def add(self, batch: DataFrame) -> None:
         """Index a batch of suffixes and note which of them match older ones or each other."""
         new = written(batch.repartition("name").sortWithinPartitions("name"), "suffixes")
-        self.matches.append(names_again(new))
-        names = new.select("name").distinct()
-        self.matches += [level.select("name").distinct().join(names, "name") for _, level in self.levels]
-        size = 1
+        met = [level.select("name").join(new.select("name").distinct(), "name", "left_semi") for _, level in self.levels]
+        self.matches.append(written(reduce(DataFrame.unionByName, [names_again(new), *met]), "matches"))
+        size, merged = 1, [new]
         while self.levels and self.levels[-1][0] == size:
-            new = self.levels.pop()[1].unionByName(new)
+            merged.append(self.levels.pop()[1])
             size *= 2
-        self.levels.append((size, written(new.repartition("name").sortWithinPartitions("name"), "suffixes") if size > 1 else new))
+        if size > 1:
+            new = written(reduce(DataFrame.unionByName, merged).repartition("name").sortWithinPartitions("name"), "suffixes")
+        self.levels.append((size, new))
 
     def matching(self) -> DataFrame:
         """All suffixes that met an equal one."""
-        every, names = self.levels[0][1], self.matches[0]
-        for _, level in self.levels[1:]:
-            every = every.unionByName(level)
-        for more in self.matches[1:]:
-            names = names.unionByName(more)
+        every = reduce(DataFrame.unionByName, [level for _, level in self.levels])
+        names = reduce(DataFrame.unionByName, self.matches)
         return every.join(names.distinct(), "name", "left_semi")
 
 
@@ -99,7 +99,7 @@ def _window_hashes(width: int):
     return hashes
 
 
-def without_repeated_bytes(docs: DataFrame, width: int = 400, batches: int = 4, doc_id: str = "doc_id",
+def without_repeated_bytes(docs: DataFrame, width: int = 400, batches: int = 2, doc_id: str = "doc_id",
                            text: str = "text") -> DataFrame:
     """``id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes
     left) for each document.
