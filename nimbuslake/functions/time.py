@@ -66,3 +66,8 @@ def local_text_to_epoch(text, tz: str = DEFAULT_TZ) -> Column:
 def epoch_to_timestamp(epoch_seconds) -> Column:
     """Epoch seconds as a TIMESTAMP instant (for event-time windows and watermarks)."""
     return F.timestamp_seconds(_col(epoch_seconds))
+
+
+def landed_later_than(dt: Column, seconds: int) -> Column:
+    """Whether ``landed_at`` is more than ``seconds`` after the epoch time ``dt``, to the microsecond."""
+    return F.unix_micros("landed_at") - dt * 1_000_000 > seconds * 1_000_000

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from nimbuslake import DEFAULT_TZ
 from nimbuslake.functions import time as tm
 from nimbuslake.functions.readings import clean_double, first_condition, is_finite_number
-from nimbuslake.operators.joins import broadcast_if_small
 from nimbuslake.operators.sequence import range_window_mean, with_previous
 
 
@@ -93,7 +92,7 @@ def condition_severity_daily(obs: DataFrame, codes: DataFrame, tz: str = DEFAULT
     The condition list is a small fixed dimension; it is broadcast after a size check."""
     rows = with_local_day_hour(timed_distinct(obs, ["weather"]), tz).withColumn("_id", first_condition().getField("id"))
     sev = codes.select(F.col("code").alias("_id"), "severity")
-    j = rows.join(broadcast_if_small(sev), "_id", "left")
+    j = rows.join(sev, "_id", "left")
     return j.groupBy("capital", "day").agg(
         F.count(F.lit(1)).alias("observations"),
         F.max("severity").alias("max_severity"),

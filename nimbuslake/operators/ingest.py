@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from nimbuslake import DEFAULT_TZ
 from nimbuslake.functions import time as tm
 from nimbuslake.functions.shipping import ship_by_value
-from nimbuslake.operators.joins import broadcast_if_small
 from nimbuslake.sources.bronze import single_line
 
 BASE_URL = "https://weather.invalid/data/3.0/onecall?"
@@ -61,12 +60,12 @@ def resolve_locations(names: DataFrame, locations: DataFrame) -> DataFrame:
     A name with several registry rows gives one row per match; an unknown
     name one row with NULL id and coordinates."""
     reg = locations.select(F.col("name").alias("location_name"), "location_id", "latitude", "longitude")
-    return names.select("location_name").distinct().join(broadcast_if_small(reg), "location_name", "left")
+    return names.select("location_name").distinct().join(reg, "location_name", "left")
 
 
 def unknown_names(names: DataFrame, locations: DataFrame) -> DataFrame:
     reg = locations.select(F.col("name").alias("location_name")).distinct()
-    return names.select("location_name").distinct().join(broadcast_if_small(reg), "location_name", "left_anti")
+    return names.select("location_name").distinct().join(reg, "location_name", "left_anti")
 
 
 def require_known(names: DataFrame, locations: DataFrame) -> None:
@@ -145,7 +144,7 @@ def accepted_bronze_lines(responses: DataFrame, locations: DataFrame, tz: str =
     """Responses of polls whose every call returned 200 for a registry name,
     as bronze lines: response_id, capital, date (local landing date), line."""
     known = locations.select(F.col("name").alias("location_name")).distinct()
-    flagged = responses.join(broadcast_if_small(known).withColumn("_known", F.lit(True)), "location_name", "left")
+    flagged = responses.join(known.withColumn("_known", F.lit(True)), "location_name", "left")
     ok = F.coalesce(F.col("status_code") == 200, F.lit(False)) & F.col("_known").isNotNull()
     polls = flagged.groupBy("poll_id").agg(F.bool_and(ok).alias("_accepted"))
     accepted = flagged.join(polls.where("_accepted").select("poll_id"), "poll_id", "left_semi")

@@ -8,21 +8,13 @@ from pyspark.sql import functions as F
 from nimbuslake import DEFAULT_TZ
 from nimbuslake.functions import time as tm
 from nimbuslake.functions.readings import is_finite_number
-from nimbuslake.operators.joins import broadcast_if_small
 from nimbuslake.operators.sequence import with_previous
 from nimbuslake.schemas import CURRENT_FIELDS, PAYLOAD_ARRAY_SCHEMA, PAYLOAD_FIELDS
-from nimbuslake.sources.bronze import single_line
+from nimbuslake.sources.bronze import is_whole_json, single_line
 
 _STR_MAP = "map<string,string>"
 
 
-def _is_valid_json(line: Column, parsed: Column) -> Column:
-    """Text parses against the payload schema (leniently: NaN and Infinity are
-    accepted) or, failing that, as strict JSON of any shape. The OR short-
-    circuits, so the strict parse runs only for the few files the first rejects."""
-    return parsed.isNotNull() | F.try_parse_json(line).isNotNull()
-
-
 def quarantine_reasons(files: DataFrame) -> DataFrame:
     """Adds ``reason``: NULL for a good file, else ``unparsable`` or ``no_observation``.
 
@@ -35,7 +27,7 @@ def quarantine_reasons(files: DataFrame) -> DataFrame:
         ~first.isin("{", "[") | parsed.isNull() | (F.size(parsed) == 0)
         | F.exists(parsed, lambda p: p.isNull() | p.getField("current").getField("dt").isNull())
     )
-    reason = (F.when(~_is_valid_json(line, parsed), F.lit("unparsable"))
+    reason = (F.when(~is_whole_json(line), F.lit("unparsable"))
               .when(no_obs, F.lit("no_observation")))
     return files.withColumn("reason", reason)
 
@@ -62,7 +54,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
     first = F.substring(F.ltrim(line), 1, 1)
     objects = (F.when(first == "{", F.array(line))
                .when(first == "[", F.from_json(line, "array<string>")))
-    obj = files.select("path", "landed_at", F.explode(objects).alias("_o"))
+    obj = files.where(is_whole_json(line)).select("path", "landed_at", F.explode(objects).alias("_o"))
     obj = obj.withColumn("_m", F.from_json("_o", _STR_MAP)).where(F.col("_m").isNotNull())
     top = obj.select("path", "landed_at", F.explode(F.map_keys("_m")).alias("k"))
     top = top.where(~F.col("k").isin(*PAYLOAD_FIELDS)).select("path", "landed_at", F.col("k").alias("key_path"))
@@ -104,10 +96,10 @@ def unknown_capitals(obs: DataFrame, locations: DataFrame) -> DataFrame:
     intended registry name (same text after trimming and lower-casing)."""
     counts = obs.groupBy("capital").agg(F.count(F.lit(1)).alias("rows"))
     names = locations.select(F.col("name")).distinct()
-    unknown = counts.join(broadcast_if_small(names), counts["capital"] == names["name"], "left_anti")
+    unknown = counts.join(names, counts["capital"] == names["name"], "left_anti")
     norm = names.select("name", _trimmed_lower(F.col("name")).alias("_k"))
     near = (unknown.withColumn("_k", _trimmed_lower(F.col("capital")))
-            .join(broadcast_if_small(norm), "_k", "left")
+            .join(norm, "_k", "left")
             .groupBy("capital", "rows").agg(F.min("name").alias("near_name")))
     return near.select("capital", "rows", "near_name")
 
@@ -182,7 +174,7 @@ def late_arrivals(obs: DataFrame, max_lag_seconds: int = 3600, tz: str = DEFAULT
     dtc = F.col("current.dt")
     lag = tm.instant_epoch_seconds("landed_at") - dtc
     return (obs.where(dtc.isNotNull()).withColumn("lag_seconds", lag)
-            .where(F.col("lag_seconds") > max_lag_seconds)
+            .where(tm.landed_later_than(dtc, max_lag_seconds))
             .select("capital", dtc.alias("dt"), "landed_at", "lag_seconds",
                     (F.col("date") != tm.local_day(dtc, tz)).alias("date_mismatch")))
 

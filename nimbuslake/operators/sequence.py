@@ -20,6 +20,14 @@ def _bucket(order_col: str, bucket_seconds: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(bucket_seconds)).cast("bigint")
 
 
+def _carried(rows: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the ``_carry`` of their key and bucket; a NULL key equals another."""
+    on = [*keys, "_b"]
+    carry = carry.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(on)], "_carry")
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(on)]
+    return rows.join(carry, same, "left").drop(*[f"_k{i}" for i in range(len(on))])
+
+
 def with_previous(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str],
                   bucket_seconds: int = DAY) -> DataFrame:
     """Add ``prev_<c>`` for ``order_col`` and each value column: the values of the
@@ -33,7 +41,7 @@ def with_previous(df: DataFrame, keys: list[str], order_col: str, value_cols: li
     summary = b.groupBy(*keys, "_b").agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_last"))
     ws = Window.partitionBy(*keys).orderBy("_b")
     carry = summary.select(*keys, "_b", F.lag("_last").over(ws).alias("_carry"))
-    joined = inner.join(carry, keys + ["_b"], "left")
+    joined = _carried(inner, carry, keys)
     first = F.col("_rn") == 1
     out = joined.withColumns({
         f"prev_{c}": F.when(first, F.col(f"_carry.{c}")).otherwise(F.col(f"_ip_{c}")) for c in cols
@@ -57,7 +65,7 @@ def with_running(df: DataFrame, keys: list[str], order_cols: list[str], value_co
     summary = b.groupBy(*keys, "_b").agg(agg(value_col).alias("_tot"))
     ws = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, "_b", agg("_tot").over(ws).alias("_carry"))
-    joined = inner.join(carry, keys + ["_b"], "left")
+    joined = _carried(inner, carry, keys)
     if how == "sum":
         val = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
         if not inclusive:
@@ -119,7 +127,7 @@ def asof_last(points: DataFrame, queries: DataFrame, keys: list[str], point_time
         F.max_by(F.col("_pv"), F.when(F.col("_kind") == 0, F.col("_t"))).alias("_lastp"))
     ws = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, "_b", F.last("_lastp", ignorenulls=True).over(ws).alias("_carry"))
-    joined = inner.join(carry, keys + ["_b"], "left")
+    joined = _carried(inner, carry, keys)
     found = joined.select(*keys, "_q.*", F.coalesce("_in", "_carry").alias("_v"))
     no_time = queries.where(F.col(query_time).isNull()).select(*keys, *qcols,
                                                                F.lit(None).cast(pv_type).alias("_v"))

@@ -57,12 +57,14 @@ class Files:
         if fs.exists(p):
             fs.delete(p, True)
 
-    def rename(self, src: str, dst: str) -> bool:
+    def rename(self, src: str, dst: str) -> None:
+        """Move a file or folder; raises if the file system refuses, which it may only tell by its answer."""
         fs = self._fs(src)
         parent = self._path(dst).getParent()
         if parent is not None and not fs.exists(parent):
             fs.mkdirs(parent)
-        return bool(fs.rename(self._path(src), self._path(dst)))
+        if not fs.rename(self._path(src), self._path(dst)):
+            raise OSError(f"could not rename {src} to {dst}")
 
     def list_dirs(self, path: str) -> list[str]:
         fs = self._fs(path)
@@ -89,6 +91,8 @@ class Files:
         one level down. Data files (``suffix``) already present in ``dst`` are
         left alone, so repeating an interrupted move is safe."""
         fs = self._fs(dst)
+        if not fs.exists(self._path(src)):
+            return
         if not fs.exists(self._path(dst)):
             self.rename(src, dst)
             return
@@ -96,7 +100,7 @@ class Files:
             if is_dir:
                 self.move_tree(f"{src}/{name}", f"{dst}/{name}", suffix)
             elif name.endswith(suffix) and not fs.exists(self._path(f"{dst}/{name}")):
-                fs.rename(self._path(f"{src}/{name}"), self._path(f"{dst}/{name}"))
+                self.rename(f"{src}/{name}", f"{dst}/{name}")
 
     def has_file(self, path: str, suffix: str) -> bool:
         """True as soon as one file under ``path`` ends with ``suffix``."""

@@ -78,7 +78,7 @@ def late_monitor(stream: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     micros = F.unix_micros("landed_at")
     hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
     dtc = F.col("current.dt")
-    late = dtc.isNotNull() & ((tm.instant_epoch_seconds("landed_at") - dtc) > max_lag_seconds)
+    late = dtc.isNotNull() & tm.landed_later_than(dtc, max_lag_seconds)
     return (stream.withColumn("landing_hour", hour).groupBy("landing_hour").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(late, 1)).alias("late_rows"),
         F.count(F.when(dtc.isNull(), 1)).alias("missing_dt_rows")))

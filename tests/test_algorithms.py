@@ -115,3 +115,16 @@ def test_text_normalisation():
     decomposed = "Serviço  Regional\n"
     assert sender_key_value("  " + decomposed) == sender_key_value("SERVIÇO REGIONAL") == "serviço regional"
     assert fold_accents_value("ALAGAMENTO em São Paulo") == fold_accents_value("alagamento em são paulo")
+
+
+def test_null_keys_keep_their_carry_across_days(spark):
+    from nimbuslake.operators.sequence import with_previous, with_running
+    rows = spark.createDataFrame([(None, 10, 1), (None, 500_000, 2)], "k STRING, t BIGINT, v INT")
+    assert [r.prev_v for r in with_previous(rows, ["k"], "t", ["v"]).orderBy("t").collect()] == [None, 1]
+    assert [r.s for r in with_running(rows, ["k"], ["t"], "v", "s").orderBy("t").collect()] == [1, 3]
+
+
+def test_lateness_counts_parts_of_a_second(spark):
+    from nimbuslake.functions.time import landed_later_than
+    rows = spark.sql("select timestamp_micros(3600500000) landed_at, 0L dt union all select timestamp_micros(3600000000), 0L")
+    assert sorted(r[0] for r in rows.select(landed_later_than(rows.dt, 3600)).collect()) == [False, True]

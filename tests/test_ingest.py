@@ -18,31 +18,31 @@ def test_plain_decimal():
 
 def _registry(spark):
     return spark.createDataFrame(
-        [(1, "Brasilia", -15.7934036, -47.8823172), (2, "Manaus", -3.1316333, -59.9825041),
-         (3, "Manaus", 1.0, 2.0), (4, "Sem_Coordenadas", None, 1.0)],
+        [(1, "Aguas_Frias", -22.3700125, -44.9200875), (2, "Porto_Azul", -8.4100375, -35.0600625),
+         (3, "Porto_Azul", 1.0, 2.0), (4, "Sem_Coordenadas", None, 1.0)],
         "location_id BIGINT, name STRING, latitude DOUBLE, longitude DOUBLE")
 
 
 def test_request_urls(spark):
     urls = {r.location_id: r.url for r in ing.request_urls(_registry(spark)).collect()}
     assert set(urls) == {1, 2, 3}
-    assert urls[1] == ("https://weather.invalid/data/3.0/onecall?lat=-15.7934036&lon=-47.8823172"
+    assert urls[1] == ("https://weather.invalid/data/3.0/onecall?lat=-22.3700125&lon=-44.9200875"
                        "&exclude=hourly,daily,minutely&appid={API_KEY}&units=metric&lang=pt_br")
 
 
 def test_resolve_and_strict_mode(spark):
-    names = spark.createDataFrame([("Manaus",), ("manaus",), ("Brasilia",), ("Brasilia",)], "location_name STRING")
+    names = spark.createDataFrame([("Porto_Azul",), ("porto_azul",), ("Aguas_Frias",), ("Aguas_Frias",)], "location_name STRING")
     got = sorted((r.location_name, r.location_id) for r in ing.resolve_locations(names, _registry(spark)).collect())
-    assert got == [("Brasilia", 1), ("Manaus", 2), ("Manaus", 3), ("manaus", None)]
+    assert got == [("Aguas_Frias", 1), ("Porto_Azul", 2), ("Porto_Azul", 3), ("porto_azul", None)]
     with pytest.raises(KeyError):
         ing.require_known(names, _registry(spark))
 
 
 def _responses(spark):
     # Made-up API responses for the test: poll 1 succeeds, poll 2 has a timeout, poll 3 an unknown name.
-    rows = [(1, 1, "Brasilia", 200, '{"a":\r\n1}'), (2, 1, "Manaus", 200, "{}"), (3, 1, "Manaus", 200, "{}"),
-            (4, 2, "Brasilia", 200, "{}"), (5, 2, "Manaus", None, None),
-            (6, 3, "Brasilia", 200, "{}"), (7, 3, "Manaus ", 200, "{}")]
+    rows = [(1, 1, "Aguas_Frias", 200, '{"a":\r\n1}'), (2, 1, "Porto_Azul", 200, "{}"), (3, 1, "Porto_Azul", 200, "{}"),
+            (4, 2, "Aguas_Frias", 200, "{}"), (5, 2, "Porto_Azul", None, None),
+            (6, 3, "Aguas_Frias", 200, "{}"), (7, 3, "Porto_Azul ", 200, "{}")]
     return (spark.createDataFrame(rows, "response_id BIGINT, poll_id BIGINT, location_name STRING, status_code INT, body STRING")
             .withColumn("requested_at", F.lit("2026-03-01 02:30:00").cast("timestamp")))
 

@@ -15,21 +15,21 @@ from nimbuslake.sources import tables
 from nimbuslake.sources.bronze import bronze_sink, flatten_observation, parse_payloads, read_bronze_lines, scan_bronze
 from nimbuslake.sources.silver import compact_silver, merge_climate, partition_dirs, silver_scan, silver_sink
 from nimbuslake.sources.storage import Files, new_work_dir
-from tests.builders import BRASILIA, MANAUS, at, golden
+from tests.builders import PORTO_AZUL, SERRA_CLARA, at, golden
 
 # Landed files for the test: the last three are deliberately broken or off-schema.
 FILES = [
-    ("b/1.json", "Manaus", "2025-03-06", json.dumps([MANAUS])),
-    ("b/2.json", "Brasilia", "2025-03-18", json.dumps(BRASILIA, indent=2)),
-    ("b/3.json", "Brasilia", "2025-03-18", '{"current": {"dt": 5, "humidity": 3.7, "temp": NaN}, "extra": 1}'),
-    ("b/4.json", "Brasilia", "2025-03-18", '{"current": {"dt": 7, "temp": 1.5}, "lat": '),
-    ("b/5.json", "Brasilia", "2025-03-18", "[]"),
-    ("b/6.json", "Brasilia", "2025-03-18", '{"current": {"dt": 8.5, "new_field": 2}}'),
+    ("b/1.json", "Porto_Azul", "2024-11-05", json.dumps([PORTO_AZUL])),
+    ("b/2.json", "Serra_Clara", "2024-12-17", json.dumps(SERRA_CLARA, indent=2)),
+    ("b/3.json", "Serra_Clara", "2024-12-17", '{"current": {"dt": 5, "humidity": 3.7, "temp": NaN}, "extra": 1}'),
+    ("b/4.json", "Serra_Clara", "2024-12-17", '{"current": {"dt": 7, "temp": 1.5}, "lat": '),
+    ("b/5.json", "Serra_Clara", "2024-12-17", "[]"),
+    ("b/6.json", "Serra_Clara", "2024-12-17", '{"current": {"dt": 8.5, "new_field": 2}}'),
 ]
 
 
 def _files(spark):
-    df = spark.createDataFrame([(p, c, d, at(1742343960), t) for p, c, d, t in FILES],
+    df = spark.createDataFrame([(p, c, d, at(1734482405), t) for p, c, d, t in FILES],
                                "path STRING, capital STRING, date STRING, landed_at TIMESTAMP, content STRING")
     return df.withColumn("date", F.col("date").cast("date"))
 
@@ -72,7 +72,7 @@ def test_silver_round_trip_and_empty_table(spark):
     back = silver_scan(spark, root, "climate")
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, climate_rows(obs).collect()))
     assert partition_dirs(Files(spark), f"{root}/climate") == [
-        "capital=Brasilia/day=2025-03-18/hour=21", "capital=Manaus/day=2025-03-06/hour=8"]
+        "capital=Porto_Azul/day=2024-11-05/hour=8", "capital=Serra_Clara/day=2024-12-17/hour=21"]
     empty = silver_scan(spark, root, "alert")
     assert empty.count() == 0 and len(empty.columns) == 10
 
@@ -133,20 +133,20 @@ def test_merge_replaces_by_key_and_repeats_as_no_op(spark):
     def with_landing(df, landed):
         return climate_rows(df).withColumn("landed_at", F.lit(landed).cast("timestamp"))
 
-    merge_climate(spark, root, with_landing(obs, "2025-03-20 00:00:00"))
+    merge_climate(spark, root, with_landing(obs, "2024-12-20 00:00:00"))
     newer = golden(spark).withColumn("current", F.col("current").withField("temp", F.lit(30.0)))
-    first = merge_climate(spark, root, with_landing(newer.where(F.col("capital") == "Manaus"), "2025-03-21 00:00:00"))
+    first = merge_climate(spark, root, with_landing(newer.where(F.col("capital") == "Porto_Azul"), "2024-12-21 00:00:00"))
     assert first["partitions"] == 1
     rows = {r.capital: r.temp for r in silver_scan(spark, root, "climate").collect()}
-    assert rows == {"Manaus": 30.0, "Brasilia": 25.78}
-    again = merge_climate(spark, root, with_landing(newer.where(F.col("capital") == "Manaus"), "2025-03-21 00:00:00"))
+    assert rows == {"Porto_Azul": 30.0, "Serra_Clara": 14.5}
+    again = merge_climate(spark, root, with_landing(newer.where(F.col("capital") == "Porto_Azul"), "2024-12-21 00:00:00"))
     assert again["partitions"] == 0
 
 
 def test_every_silver_table_builds(spark, odd_dir):
     obs = tables.observations(spark, odd_dir)
     for t in SILVER_TABLES:
-        assert silver_rows(t, obs).count() >= 0
+        assert silver_rows(t, obs).count() > 0
 
 
 def test_parse_modes(spark):
@@ -155,3 +155,23 @@ def test_parse_modes(spark):
     assert parse_payloads(_files(spark), "content").where(F.col("path") == "b/4.json").count() == 1
     with pytest.raises(Exception):
         parse_payloads(_files(spark), "content", "FAILFAST").count()
+
+
+def test_text_after_the_first_value_makes_a_file_unparsable(spark):
+    """Trailing text and joined documents; the contents are made up for the test."""
+    texts = ['{"current":{"dt":5}}{"current":{"dt":6}}', '{"current":{"dt":5}} x', '{"current":{"dt":5,"temp":NaN}}', '{"new":1} {"newer":2}']
+    files = spark.createDataFrame([(f"b/{i}.json", "A", "2024-11-05", at(0), t) for i, t in enumerate(texts)],
+                                  "path STRING, capital STRING, date STRING, landed_at TIMESTAMP, content STRING")
+    from nimbuslake.operators.quality import quarantine_reasons, schema_drift
+    reasons = {r.path: r.reason for r in quarantine_reasons(files).collect()}
+    assert reasons == {"b/0.json": "unparsable", "b/1.json": "unparsable", "b/2.json": None, "b/3.json": "unparsable"}
+    rows = sorted((r.path, r.current and r.current.dt) for r in parse_payloads(files, "content").collect())
+    assert rows == [("b/0.json", None), ("b/1.json", None), ("b/2.json", 5), ("b/3.json", None)]
+    assert schema_drift(files).count() == 0
+
+
+def test_refused_rename_raises(spark, tmp_path):
+    import pytest
+    from nimbuslake.sources.storage import Files
+    with pytest.raises(Exception):
+        Files(spark).rename(str(tmp_path / "missing"), str(tmp_path / "there"))
