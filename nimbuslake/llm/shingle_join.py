@@ -66,6 +66,8 @@ def fragment_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
 
     A part of very few n-grams says little, so such parts count only in pairs; as two parts at least are equal, nothing is lost."""
     n = len(hashes)
+    if not n:
+        return np.empty(0, U)
     partner = n * 100 // percent
     limits = size_classes(partner)
     keys = []
