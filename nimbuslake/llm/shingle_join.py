@@ -81,7 +81,7 @@ def fragment_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
         begin = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         sums[part[begin]] = np.add.reduceat(mix(hashes), begin)
         named = mix(mix(sums, count.astype(U)), (np.arange(cuts) + (c << 32)).astype(U))
-        weak = count < max(1, int(limits[c]) // cuts // 2 - 2 * (cuts > 300))  # the same for all sets of a class
+        weak = count < max(1, int(limits[c]) // cuts // 2 - 2 * (cuts > 100))  # the same for all sets of a class
         keys.append(named[~weak])
         a, b = np.triu_indices(int(weak.sum()), 1)
         keys.append(mix(named[weak][a], named[weak][b]))
