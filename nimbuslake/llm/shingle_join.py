@@ -2,8 +2,8 @@
 
 The n-grams' global order, that of their hashes, is cut into fragments, and
 each document's set falls into one part for each fragment. Sets that differ in
-at most h n-grams differ in at most h fragments, so with h + 2 fragments two
-parts at least are equal. Equal parts bring documents together into blocks
+at most h n-grams differ in at most h fragments, so of more fragments than that
+some parts are equal. Equal parts bring documents together into blocks
 without listing pairs. In a block the overlap is counted fragment by fragment
 and summed for each pair. Large blocks are compared tile by tile, and only as
 many links leave a tile as connect its documents, never all pairs.
@@ -13,13 +13,15 @@ Documents with equal sets are one node from the start."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from math import ceil, exp, factorial, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nimbuslake.llm.arrow import add_columns, documents, sorted_groups, written
+from nimbuslake.llm.arrow import add_columns, documents, pieces, sorted_groups, written
 from nimbuslake.llm.words import U, mix, window_names, words_of
 from nimbuslake.operators.components import connected_components
 
@@ -60,47 +62,94 @@ def size_classes(largest: int) -> np.ndarray:
     return np.array(limits)
 
 
+@lru_cache(maxsize=1000)
+def fragments(limit: int, least: int, differ: int) -> tuple[int, int]:
+    """How many fragments to cut sets of ``least`` to ``limit`` n-grams into, if
+    similar ones differ in at most ``differ`` of them, and the fewest n-grams
+    that make a part worth a key: so many that a tenth of the parts, or the
+    empty ones, have fewer. There are about as many spare fragments as that."""
+    def share(few: int, cuts: int) -> float:
+        mean = least / cuts
+        return sum(exp(-mean) * mean ** k / factorial(k) for k in range(few))
+
+    few = 1
+    while share(few + 1, differ + 2) < 0.1:
+        few += 1
+    spare = 1
+    for _ in range(20):
+        weak = share(few, differ + 1 + spare) * (differ + 1 + spare)
+        spare = max(spare, ceil(weak + 2 * sqrt(weak)))
+    return differ + 1 + spare, few
+
+
 def fragment_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets share at least one if their similarity is
     ``percent`` or more and they are not equal.
 
-    A part of very few n-grams says little, so such parts count only in pairs; as two parts at least are equal, nothing is lost."""
+    A part of very few n-grams says little and gives no key. Similar sets have
+    more equal parts than there are spare fragments, so they can miss each other
+    only if both have more such parts than that. Those sets, and the smallest,
+    also give their first n-grams in the global order, of which similar sets
+    share one."""
     n = len(hashes)
     if not n:
         return np.empty(0, U)
     partner = n * 100 // percent
     limits = size_classes(partner)
+    first = hashes[:n - -(-n * percent // 100) + 1]
     keys = []
     for c in range(int(np.searchsorted(limits, n)), int(np.searchsorted(limits, partner)) + 1):
         differ = 2 * int(limits[c]) * (100 - percent) // (100 + percent)
         if not differ:
             continue
-        cuts = differ + 2
+        if not c:
+            keys.append(mix(first, 1))
+            continue
+        cuts, few = fragments(int(limits[c]), (int(limits[c - 1]) + 1) * percent // 100, differ)
         part = ((hashes >> U(HASH_BITS - 32)) * U(cuts) >> U(32)).astype(np.int64)
-        sums, count = np.zeros(cuts, U), np.bincount(part, minlength=cuts)
         begin = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-        sums[part[begin]] = np.add.reduceat(mix(hashes), begin)
-        named = mix(mix(sums, count.astype(U)), (np.arange(cuts) + (c << 32)).astype(U))
-        weak = count < max(1, int(limits[c]) // cuts // 2 - 2 * (cuts > 100))  # the same for all sets of a class
-        keys.append(named[~weak])
-        a, b = np.triu_indices(int(weak.sum()), 1)
-        keys.append(mix(named[weak][a], named[weak][b]))
+        count = np.diff(np.r_[begin, n])
+        strong = count >= few
+        named = mix(mix(np.add.reduceat(mix(hashes), begin), count.astype(U)), (part[begin] + (c << 32)).astype(U))
+        keys.append(named[strong])
+        if strong.sum() <= differ:
+            keys.append(mix(first, c + 1))
     return np.concatenate(keys) if keys else np.empty(0, U)
 
 
-def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """id, set size, two hashes of the set and its keys."""
+def _described(docs: DataFrame, width: int) -> DataFrame:
+    """id, set size and two hashes of the set."""
     def make(rows: pa.RecordBatch) -> dict:
         hashes, edges = shingle_sets(rows.column("text"), width)
         sums = [np.r_[U(0), np.cumsum(mix(hashes, salt))] for salt in (1, 2)]
         signed = lambda x: x.astype(np.int64)
-        keys = [fragment_keys(hashes[a:b], percent) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        offsets = np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32)
-        flat = np.concatenate([*keys, np.empty(0, U)]).view(np.int64)
         return {"n": np.diff(edges), "h1": signed(sums[0][edges[1:]] - sums[0][edges[:-1]]),
-                "h2": signed(sums[1][edges[1:]] - sums[1][edges[:-1]]),
-                "keys": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))}
-    return add_columns(docs, make, {"n": "bigint", "h1": "bigint", "h2": "bigint", "keys": "array<bigint>"}, "text", ["id"])
+                "h2": signed(sums[1][edges[1:]] - sums[1][edges[:-1]])}
+    return add_columns(docs, make, {"n": "bigint", "h1": "bigint", "h2": "bigint"}, "text", ["id"])
+
+
+def _keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(key, id) rows that bring similar documents together.
+
+    Documents that meet already in one piece of a task are tied to the one with
+    the smallest id by a key of their own, and only that one gives the keys they
+    share. So a large group of near copies sends few rows for each key."""
+    def run(batches):
+        for rows in pieces(batches, "text"):
+            hashes, edges = shingle_sets(rows.column("text"), width)
+            keys = [fragment_keys(hashes[a:b], percent) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            ids = np.repeat(rows.column("id").to_numpy(), [len(k) for k in keys])
+            keys = np.concatenate([*keys, np.empty(0, U)])
+            order = np.lexsort((ids, keys))
+            keys, ids = keys[order], ids[order]
+            new = np.r_[True, keys[1:] != keys[:-1]][:len(keys)]
+            least = ids[new][np.cumsum(new) - 1]
+            tied = np.unique(np.stack([ids, least])[:, ids != least], axis=1)
+            tie = mix(mix(tied[0].view(U), 1), tied[1].view(U))
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[keys[new], tie, tie].view(np.int64)),
+                                              pa.array(np.r_[ids[new], tied[0], tied[1]])], names=["key", "id"])
+
+    return docs.mapInArrow(run, "key bigint, id bigint")
 
 
 def _forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -130,16 +179,17 @@ def _forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[t
             root[root == root[j]] = root[i]
 
 
-def _links(tiles: DataFrame, percent: int) -> DataFrame:
+def _links(tiles: DataFrame, width: int, percent: int) -> DataFrame:
     def run(batches):
         for table in sorted_groups(batches, ["block", "i", "j"]):
             keys = np.stack([table.column(c).to_numpy() for c in ("block", "i", "j")])
             begin = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
-            ids, sets = table.column("id").to_numpy(), table.column("set").combine_chunks()
-            values, offsets = sets.values.to_numpy(), sets.offsets.to_numpy()
-            links = []
+            ids, sets, links = table.column("id").to_numpy(), [], []
+            for rows in pieces(table.to_batches(), "text"):
+                hashes, edges = shingle_sets(rows.column("text"), width)
+                sets += np.split(hashes, edges[1:-1])
             for a, b in zip(begin, np.r_[begin[1:], table.num_rows], strict=True):
-                links += _forest(ids[a:b], [values[offsets[k]:offsets[k + 1]] for k in range(a, b)], percent)
+                links += _forest(ids[a:b], sets[a:b], percent)
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return tiles.mapInArrow(run, "a bigint, b bigint")
@@ -153,26 +203,20 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, doc_id: s
     its smallest id. Documents without words stand alone. Ids are integers and
     distinct; letters A-Z count as a-z."""
     docs = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
-    sets = written(_described(docs, width, percent), "shingle-keys")
+    sets = written(_described(docs, width), "shingle-sets")
     same = sets.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("first"))
-    first = sets.join(same.select(F.col("first").alias("id")), "id", "left_semi")
-    keys = first.select("id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("root"), F.max("id").alias("last")).where("root < last")
-    near = keys.join(shared, "key").where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b"))
+    keys = _keys(docs.join(same.select(F.col("first").alias("id")), "id", "left_semi"), width, percent)
+    near = (keys.withColumn("root", F.min("id").over(Window.partitionBy("key"))).where("id <> root")
+            .select(F.col("id").alias("a"), F.col("root").alias("b")).distinct().checkpoint())
     blocks = connected_components(near).withColumnRenamed("node", "id").withColumnRenamed("component", "block").checkpoint()
 
-    def make(rows: pa.RecordBatch) -> dict:
-        hashes, edges = shingle_sets(rows.column("text"), width)
-        return {"set": pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(hashes.view(np.int64)))}
-
     sizes = blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
-    members = add_columns(docs.join(blocks, "id"), make, {"set": "array<bigint>"}, "text", ["id", "block"])
     tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    tiles = (members.join(sizes, "block").withColumn("t", tile)
+    tiles = (docs.join(blocks.join(sizes, "block"), "id").withColumn("t", tile)
              .withColumn("u", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-             .select("block", F.least("t", "u").alias("i"), F.greatest("t", "u").alias("j"), "id", "set")
+             .select("block", F.least("t", "u").alias("i"), F.greatest("t", "u").alias("j"), "id", "text")
              .repartition("block", "i", "j").sortWithinPartitions("block", "i", "j"))
-    linked = connected_components(_links(tiles, percent)).withColumnRenamed("node", "first")
+    linked = connected_components(_links(tiles, width, percent)).withColumnRenamed("node", "first")
     named = same.join(linked, "first", "left").select("n", "h1", "h2", F.coalesce("component", "first").alias("component"))
     return sets.join(named, ["n", "h1", "h2"], "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
