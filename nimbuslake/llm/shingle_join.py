@@ -4,15 +4,16 @@ The n-grams' global order, that of their hashes, is cut into fragments, and
 each document's set falls into one part for each fragment. Sets that differ in
 at most h n-grams differ in at most h fragments, so of more fragments than that
 some parts are equal. Equal parts bring documents together into blocks
-without listing pairs. In a block the overlap is counted fragment by fragment
-and summed for each pair. Large blocks are compared tile by tile, and only as
+without listing pairs. Passages that many documents share make some blocks too
+large, so a short sketch that never parts similar sets splits them first. In a
+block the overlap is counted fragment by fragment and summed for each pair. Large blocks are compared tile by tile, and only as
 many links leave a tile as connect its documents, never all pairs.
 
 Documents with equal sets are one node from the start."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import ceil, exp, factorial, sqrt
 
@@ -27,6 +28,8 @@ from nimbuslake.operators.components import connected_components
 
 HASH_BITS = 48
 TILE = 256
+PARITY_TILE = 1024
+PARITIES = 1024
 FRAGMENT = 4096  #: n-grams counted at a time in a tile
 
 
@@ -117,15 +120,28 @@ def fragment_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, U)
 
 
+def parities(hashes: np.ndarray, edges: np.ndarray) -> list[bytes]:
+    """For each set, whether the number of its n-grams in each of ``PARITIES``
+    slots is odd. Two sets differ in at least as many n-grams as parities."""
+    out = []
+    for low in range(0, len(edges) - 1, 4096):
+        part = edges[low:low + 4097]
+        row = np.repeat(np.arange(len(part) - 1), np.diff(part))
+        slot = (hashes[part[0]:part[-1]] & U(PARITIES - 1)).astype(np.int64)
+        count = np.bincount(row * PARITIES + slot, minlength=(len(part) - 1) * PARITIES)
+        out += [bits.tobytes() for bits in np.packbits((count & 1).astype(bool).reshape(-1, PARITIES), axis=1)]
+    return out
+
+
 def _described(docs: DataFrame, width: int) -> DataFrame:
-    """id, set size and two hashes of the set."""
+    """id, set size, two hashes of the set and its parities."""
     def make(rows: pa.RecordBatch) -> dict:
         hashes, edges = shingle_sets(rows.column("text"), width)
         sums = [np.r_[U(0), np.cumsum(mix(hashes, salt))] for salt in (1, 2)]
         signed = lambda x: x.astype(np.int64)
         return {"n": np.diff(edges), "h1": signed(sums[0][edges[1:]] - sums[0][edges[:-1]]),
-                "h2": signed(sums[1][edges[1:]] - sums[1][edges[:-1]])}
-    return add_columns(docs, make, {"n": "bigint", "h1": "bigint", "h2": "bigint"}, "text", ["id"])
+                "h2": signed(sums[1][edges[1:]] - sums[1][edges[:-1]]), "parity": parities(hashes, edges)}
+    return add_columns(docs, make, {"n": "bigint", "h1": "bigint", "h2": "bigint", "parity": "binary"}, "text", ["id"])
 
 
 def _keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -152,8 +168,26 @@ def _keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "key bigint, id bigint")
 
 
-def _forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect what is similar among the sets, one fewer than documents in each component."""
+def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """As few of the links as connect the same rows of the matrix."""
+    root = np.arange(len(linked))
+    for i in range(len(linked)):
+        others = np.flatnonzero(linked[i])
+        for r, k in zip(*np.unique(root[others], return_index=True), strict=True):
+            if r != root[i]:
+                yield i, int(others[k])
+                root[root == r] = root[i]
+
+
+def _may_be_similar(sizes: np.ndarray, parity: list[bytes], percent: int) -> np.ndarray:
+    """Which pairs differ in few enough parities, and in size, to be similar."""
+    bits = np.unpackbits(np.frombuffer(b"".join(parity), np.uint8).reshape(-1, PARITIES // 8), axis=1).astype(np.float32) * 2 - 1
+    differ = np.maximum((PARITIES - bits @ bits.T) / 2, np.abs(sizes[:, None] - sizes[None, :]))
+    return differ * (100 + percent) <= (sizes[:, None] + sizes[None, :]) * (100 - percent)
+
+
+def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs of sets are similar: overlaps are counted fragment by fragment and summed."""
     tokens, column = np.unique(np.concatenate(sets), return_inverse=True)
     sizes = np.array([len(s) for s in sets])
     row = np.repeat(np.arange(len(sets)), sizes)
@@ -170,31 +204,39 @@ def _forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[t
         part = np.zeros((len(sets), min(FRAGMENT, len(shared) - low)), np.float32)
         part[row[a:b], column[a:b] - low] = 1
         overlap += part @ part.T
-    union = sizes[:, None] + sizes[None, :] - overlap
-    linked = np.triu(100 * overlap >= percent * union, 1)
-    root = np.arange(len(sets))
-    for i, j in zip(*np.nonzero(linked), strict=True):
-        if root[i] != root[j]:
-            yield int(ids[i]), int(ids[j])
-            root[root == root[j]] = root[i]
+    return 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
 
 
-def _links(tiles: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, blocks: DataFrame, size: int, read: Callable[[pa.Table], Callable[[int, int], np.ndarray]]) -> DataFrame:
+    """Links (a, b) that connect what is similar within each block of ``docs``.
+
+    A block is dealt into tiles of about ``size`` documents, and each pair of
+    tiles is compared on its own. ``read(table)`` gives a function from a range
+    of the table's rows to the matrix of the similar ones."""
+    sizes = blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("tiles"))
+    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
+    tiles = (docs.join(blocks.join(sizes, "block"), "id").withColumn("t", tile)
+             .withColumn("u", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+             .select("block", F.least("t", "u").alias("i"), F.greatest("t", "u").alias("j"), *docs.columns)
+             .repartition("block", "i", "j").sortWithinPartitions("block", "i", "j"))
+
     def run(batches):
         for table in sorted_groups(batches, ["block", "i", "j"]):
             keys = np.stack([table.column(c).to_numpy() for c in ("block", "i", "j")])
             begin = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
-            ids, sets, links = table.column("id").to_numpy(), [], []
-            for rows in pieces(table.to_batches(), "text"):
-                hashes, edges = shingle_sets(rows.column("text"), width)
-                sets += np.split(hashes, edges[1:-1])
+            ids, similar, links = table.column("id").to_numpy(), read(table), []
             for a, b in zip(begin, np.r_[begin[1:], table.num_rows], strict=True):
-                links += _forest(ids[a:b], sets[a:b], percent)
+                links += [(ids[a + i], ids[a + j]) for i, j in _forest(similar(a, b))]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return tiles.mapInArrow(run, "a bigint, b bigint")
 
 
+def _blocks(links: DataFrame) -> DataFrame:
+    """(id, block) of the documents that the links connect."""
+    return connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("block")).checkpoint()
+
+
 def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every document.
 
@@ -208,15 +250,20 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, doc_id: s
     keys = _keys(docs.join(same.select(F.col("first").alias("id")), "id", "left_semi"), width, percent)
     near = (keys.withColumn("root", F.min("id").over(Window.partitionBy("key"))).where("id <> root")
             .select(F.col("id").alias("a"), F.col("root").alias("b")).distinct().checkpoint())
-    blocks = connected_components(near).withColumnRenamed("node", "id").withColumnRenamed("component", "block").checkpoint()
 
-    sizes = blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    tiles = (docs.join(blocks.join(sizes, "block"), "id").withColumn("t", tile)
-             .withColumn("u", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-             .select("block", F.least("t", "u").alias("i"), F.greatest("t", "u").alias("j"), "id", "text")
-             .repartition("block", "i", "j").sortWithinPartitions("block", "i", "j"))
-    linked = connected_components(_links(tiles, width, percent)).withColumnRenamed("node", "first")
+    def by_parity(table: pa.Table) -> Callable[[int, int], np.ndarray]:
+        sizes, parity = table.column("n").to_numpy(), table.column("parity").to_pylist()
+        return lambda a, b: _may_be_similar(sizes[a:b], parity[a:b], percent)
+
+    def by_overlap(table: pa.Table) -> Callable[[int, int], np.ndarray]:
+        found = []
+        for rows in pieces(table.to_batches(), "text"):
+            hashes, edges = shingle_sets(rows.column("text"), width)
+            found += np.split(hashes, edges[1:-1])
+        return lambda a, b: _similar(found[a:b], percent)
+
+    likely = _blocks(_links(sets.select("id", "n", "parity"), _blocks(near), PARITY_TILE, by_parity))
+    linked = connected_components(_links(docs, likely, TILE, by_overlap)).withColumnRenamed("node", "first")
     named = same.join(linked, "first", "left").select("n", "h1", "h2", F.coalesce("component", "first").alias("component"))
     return sets.join(named, ["n", "h1", "h2"], "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
