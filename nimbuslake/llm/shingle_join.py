@@ -249,7 +249,7 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, doc_id: s
     same = sets.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("first"))
     keys = _keys(docs.join(same.select(F.col("first").alias("id")), "id", "left_semi"), width, percent)
     near = (keys.withColumn("root", F.min("id").over(Window.partitionBy("key"))).where("id <> root")
-            .select(F.col("id").alias("a"), F.col("root").alias("b")).distinct().checkpoint())
+            .select(F.col("id").alias("a"), F.col("root").alias("b")))
 
     def by_parity(table: pa.Table) -> Callable[[int, int], np.ndarray]:
         sizes, parity = table.column("n").to_numpy(), table.column("parity").to_pylist()
