@@ -1,11 +1,11 @@
 """Removing blocks of lines that documents share.
 
-A rolling hash over the hashes of neighbouring lines decides where a text is
-cut into chunks, so a line put in or left out moves only the cuts next to it
-and the same block is cut alike wherever it stands. Hashes of chunks with
-several lines are counted over the corpus; only chunks whose hash occurs again
-are brought together with their text and compared byte for byte. The first
-copy, by document id and place, stays."""
+Every two neighbouring lines that aren't blank, with the blank ones between
+them, are a chunk. Chunks overlap by a line, so a shared block of two lines is
+one and a longer block is covered by several, whatever stands around it. Hashes
+of chunks are counted over the corpus; only chunks whose hash occurs again are
+brought together with their text and compared byte for byte. The first copy, by
+document id and place, stays."""
 
 from __future__ import annotations
 
@@ -18,71 +18,63 @@ from pyspark.sql import functions as F
 
 from nimbuslake.llm.arrow import add_columns, documents, pieces, written
 
-CUT_EVERY = 4  #: lines, on average
-
 
 def chunks(text: str) -> Iterator[tuple[int, int, str]]:
     """(first line, end, text) of each chunk."""
     lines = text.split("\n")
-    hashes = [xxhash.xxh3_64_intdigest(line.encode()) for line in lines]
-    begin = 0
-    for i in range(len(lines)):
-        rolling = (3 * hashes[i - 1] + hashes[i]) >> 17 if i else 1
-        if i + 1 == len(lines) or (i > begin and rolling % CUT_EVERY == 0):
-            yield begin, i + 1, "\n".join(lines[begin:i + 1])
-            begin = i + 1
-
-
-def _several_lines(chunk: str) -> bool:
-    return sum(1 for line in chunk.split("\n") if line.strip()) > 1
+    full = [i for i, line in enumerate(lines) if line.strip()]
+    for a, b in zip(full, full[1:], strict=False):
+        yield a, b + 1, "\n".join(lines[a:b + 1])
 
 
 def _chunk_rows(docs: DataFrame, with_text: bool) -> DataFrame:
-    """Chunks of several lines; those at the places in ``wanted`` with their text."""
-    schema = "id bigint, at int, h bigint" + ", chunk string" * with_text
+    """All chunks; or those at the places in ``wanted``, with their end and text."""
+    schema = "id bigint, at int, h bigint" + ", end int, chunk string" * with_text
 
     def run(batches):
         for rows in pieces(batches, "text"):
             out = []
             wanted = rows.column("wanted").to_pylist() if with_text else [None] * rows.num_rows
             for i, t, places in zip(rows.column("id").to_pylist(), rows.column("text").to_pylist(), wanted, strict=True):
-                for a, _, chunk in chunks(t or ""):
-                    if (a in places) if with_text else _several_lines(chunk):
+                places = places and set(places)
+                for a, b, chunk in chunks(t or ""):
+                    if not with_text or a in places:
                         h = xxhash.xxh3_64_intdigest(chunk.encode()) - (1 << 63)
-                        out.append((i, a, h, chunk) if with_text else (i, a, h))
-            columns = list(zip(*out, strict=True)) or [()] * (3 + with_text)
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.string()]
+                        out.append((i, a, h, b, chunk) if with_text else (i, a, h))
+            columns = list(zip(*out, strict=True)) or [()] * (3 + 2 * with_text)
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             names=["id", "at", "h", "chunk"][:3 + with_text])
+                                             names=["id", "at", "h", "end", "chunk"][:3 + 2 * with_text])
 
     return docs.mapInArrow(run, schema)
 
 
 def without_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the shared chunks cut out of ``text``, and the number of
-    lines before (``n_lines``) and of lines cut (``n_cut``).
+    """``docs`` with the lines of all chunks that came before cut out of
+    ``text``, and the number of lines before (``n_lines``) and of lines cut
+    (``n_cut``).
 
-    Single lines are never cut, however common. A null text stays null and has
-    no lines. Ids are distinct integers."""
+    A line is never cut by itself, however common; nor is a chunk a copy of one
+    that it overlaps. The first of equal lines always stays. A null text stays
+    null and has no lines. Ids are distinct integers."""
     narrow = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
     found = written(_chunk_rows(narrow, False), "line-chunks")
     again = found.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
     wanted = found.join(again, "h", "left_semi").groupBy("id").agg(F.collect_list("at").alias("wanted"))
     shared = written(_chunk_rows(narrow.join(wanted, "id"), True), "shared-chunks")
-    first = shared.groupBy("h", "chunk").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = shared.groupBy("h", "chunk").agg(F.min(F.struct("id", "at", "end")).alias("first"), F.count(F.lit(1)).alias("n"))
     copies = (shared.join(first.where("n > 1"), ["h", "chunk"])
-              .where(F.struct("id", "at") != F.col("first")).groupBy("id").agg(F.collect_list("at").alias("_cut")))
+              .where(F.struct("id", "at") >= F.struct("first.id", F.col("first.end").alias("at")))
+              .groupBy("id").agg(F.collect_list(F.struct("at", "end")).alias("_cut")))
 
     def make(rows: pa.RecordBatch) -> dict[str, list]:
         out: dict[str, list] = {text: [], "n_lines": [], "n_cut": []}
         for t, places in zip(rows.column(text).to_pylist(), rows.column("_cut").to_pylist(), strict=True):
-            n_cut = 0
-            lines = 0 if t is None else t.count("\n") + 1
-            if places:
-                parts = list(chunks(t))
-                n_cut = sum(b - a for a, b, _ in parts if a in places)
-                t = "\n".join(c for a, _, c in parts if a not in places)
-            for name, value in ((text, t), ("n_lines", lines), ("n_cut", n_cut)):
+            lines = [] if t is None else t.split("\n")
+            gone = {k for p in places or () for k in range(p["at"], p["end"])}
+            if gone:
+                t = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+            for name, value in ((text, t), ("n_lines", len(lines)), ("n_cut", len(gone))):
                 out[name].append(value)
         return out
 
