@@ -149,7 +149,8 @@ def _keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     Documents that meet already in one piece of a task are tied to the one with
     the smallest id by a key of their own, and only that one gives the keys they
-    share. So a large group of near copies sends few rows for each key."""
+    share. So a large group of near copies sends few rows for each key. Rows are
+    sorted, so that a task that runs again meets the same documents together."""
     def run(batches):
         for rows in pieces(batches, "text"):
             hashes, edges = shingle_sets(rows.column("text"), width)
@@ -165,7 +166,7 @@ def _keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(np.r_[keys[new], tie, tie].view(np.int64)),
                                               pa.array(np.r_[ids[new], tied[0], tied[1]])], names=["key", "id"])
 
-    return docs.mapInArrow(run, "key bigint, id bigint")
+    return docs.sortWithinPartitions("id").mapInArrow(run, "key bigint, id bigint")
 
 
 def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -211,14 +212,16 @@ def _links(docs: DataFrame, blocks: DataFrame, size: int, read: Callable[[pa.Tab
     """Links (a, b) that connect what is similar within each block of ``docs``.
 
     A block is dealt into tiles of about ``size`` documents, and each pair of
-    tiles is compared on its own. ``read(table)`` gives a function from a range
-    of the table's rows to the matrix of the similar ones."""
+    tiles is compared on its own. Which links leave a tile depends on the order
+    of its rows, so they are sorted by id: a task that runs again gives the same
+    links, and those that others have read fit them. ``read(table)`` gives a
+    function from a range of the table's rows to the matrix of the similar ones."""
     sizes = blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
     tiles = (docs.join(blocks.join(sizes, "block"), "id").withColumn("t", tile)
              .withColumn("u", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .select("block", F.least("t", "u").alias("i"), F.greatest("t", "u").alias("j"), *docs.columns)
-             .repartition("block", "i", "j").sortWithinPartitions("block", "i", "j"))
+             .repartition("block", "i", "j").sortWithinPartitions("block", "i", "j", "id"))
 
     def run(batches):
         for table in sorted_groups(batches, ["block", "i", "j"]):
