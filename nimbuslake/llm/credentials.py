@@ -9,7 +9,9 @@ cheapest way still takes many guesses are reported too."""
 
 from __future__ import annotations
 
+import base64
 import math
+import os
 import re
 from functools import lru_cache
 
@@ -23,11 +25,12 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A credential's name, at most two joining words or signs, and the value.
+#: A credential's name, perhaps part of a longer one (aws_secret_access_key), at most two joining words or signs, and the value.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_ -]?key|credentials?|bearer)\b["']?"""
-    r"""(?:\s{0,3}(?:is|was|=>|->|:=|[:=]))?\s{0,3}["'`]?([^\s"'`<>]{6,128})""", re.I | re.A)
-ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
+    r"""(?<![^\W_])(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_ -]?key|credentials?|bearer)(?:[_-][a-z0-9]+){0,4}(?![^\W_])["']?"""
+    r"""(?:\s{0,3}(?:is|was|=>|->|:=|[:=]))?\s{0,3}["'`]?([^\s"'`<>]{6,})""", re.I | re.A)
+#: Keys side by side, and the alphabet.
+ROWS = ("abcdefghijklmnopqrstuvwxyz", "`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
 #: Very common parts of passwords, most frequent first.
 WORDS = """password qwerty dragon monkey letmein football baseball master shadow sunshine princess welcome
 login admin hello freedom whatever trustno starwars summer winter spring autumn love secret test guest root user
@@ -39,11 +42,28 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[
                    r"|(?:0?[1-9]|[12]\d|3[01])[-/.](?:0?[1-9]|1[0-2])[-/.](?:19|20)?\d\d")
 
 
+JUDGED = 1024  #: characters that tell whether a longer value is hard to guess
+_REPEAT = re.compile(r"(.{1,8}?)\1{32,}", re.S)
+
+
+@lru_cache(maxsize=1)
+def common_words() -> dict[str, float]:
+    """Bits to guess each common word or part of one: ``WORDS``, then those of
+    the vocabularies in the folder TOKENIZER_DIR, which are ordered by frequency."""
+    bits = {w: math.log2(k + 2) for k, w in enumerate(WORDS)}
+    for name in ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+            for k, line in enumerate(f):
+                word = base64.b64decode(line.split()[0]).decode("utf-8", "replace").strip().lower()
+                if 3 <= len(word) <= 20 and word.isalpha():
+                    bits[word] = min(bits.get(word, math.inf), math.log2(len(WORDS) + k + 2))
+    return bits
+
+
 @lru_cache(maxsize=1)
-def _tables() -> tuple[dict[str, float], set[str]]:
-    ranks = {w: math.log2(k + 2) for k, w in enumerate(WORDS)}
+def _neighbours() -> set[str]:
     near = {a + b for row in ROWS for a, b in zip(row, row[1:], strict=False)}
-    return ranks, near | {p[::-1] for p in near}
+    return near | {p[::-1] for p in near}
 
 
 def _brute(c: str) -> float:
@@ -51,12 +71,14 @@ def _brute(c: str) -> float:
     return math.log2(10 if c.isdigit() else 26 if c.isalpha() else 33)
 
 
-def guess_bits(value: str) -> float:
+def guess_bits(value: str, words: dict[str, float] | None = None) -> float:
     """The base-2 logarithm of how many guesses the cheapest segmentation of
-    ``value`` takes. Each segment also costs a bit for its kind."""
-    ranks, near = _tables()
+    ``value`` takes. Each segment also costs a bit for its kind. Of a long value,
+    without its long repeats, the first ``JUDGED`` characters count."""
+    ranks, near = words or common_words(), _neighbours()
+    value = _REPEAT.sub(lambda m: m[1] * 32, value)[:JUDGED]
     low = value.lower()
-    longest = max(map(len, ranks))
+    longest = 20
     cost = [0.0] + [math.inf] * len(value)
     for i in range(len(value)):
         here = cost[i] + 1
@@ -82,15 +104,7 @@ def guess_bits(value: str) -> float:
     return cost[-1]
 
 
-def _looks_random(value: str) -> bool:
-    """Words of any language are letters, perhaps capitalised and joined;
-    a generated value mixes classes of characters."""
-    classes = [any(map(f, value)) for f in (str.islower, str.isupper, str.isdigit)]
-    inner_capital = any(c.isupper() for c in value[1:]) and not value.isupper()
-    return sum(classes) >= 2 and (classes[2] or inner_capital)
-
-
-def find_credentials(text: str, least_bits: float = 36.0) -> list[tuple[str, int, int]]:
+def find_credentials(text: str, least_bits: float = 36.0, words: dict[str, float] | None = None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each credential in characters, in order of place
     and then of kind. A value found by a pattern isn't reported again."""
     found = []
@@ -106,7 +120,7 @@ def find_credentials(text: str, least_bits: float = 36.0) -> list[tuple[str, int
             value = m[1].rstrip(".,;:!?)]}")
             start, end = m.start(1), m.start(1) + len(value)
             if (len(value) >= 6 and not any(a < end and start < b for _, a, b in taken)
-                    and _looks_random(value) and guess_bits(value) >= least_bits):
+                    and guess_bits(value, words) >= least_bits):
                 found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
@@ -114,8 +128,10 @@ def find_credentials(text: str, least_bits: float = 36.0) -> list[tuple[str, int
 def with_credentials(docs: DataFrame, text: str = "text", least_bits: float = 36.0) -> DataFrame:
     """``docs`` with ``credentials``, the spans found in each text (start and
     end in characters, end excluded). A null text has none."""
+    words = common_words()
+
     def make(rows: pa.RecordBatch) -> dict[str, list]:
-        return {"credentials": [[{"kind": k, "start": a, "end": b} for k, a, b in find_credentials(t or "", least_bits)]
+        return {"credentials": [[{"kind": k, "start": a, "end": b} for k, a, b in find_credentials(t or "", least_bits, words)]
                                 for t in rows.column(text).to_pylist()]}
     return add_columns(docs, make, {"credentials": "array<struct<kind:string,start:bigint,end:bigint>>"}, text)
 
