@@ -54,13 +54,14 @@ def by_hand(texts):
 
 def test_alignment_and_counts(spark):
     docs = spark.createDataFrame([(k, t, -1) for k, t in enumerate(TEXTS)], "doc_id BIGINT, text STRING, links INT").repartition(3)
+    expected = list(by_hand(TEXTS))
     size = sentencepiece.SentencePieceProcessor(model_file=B).get_piece_size()
     for bundle_links in (10, 1_000_000):  # some documents to a bundle, and all
         path = new_work_dir(spark, "links")
         token_links(docs, A, B, with_groups=True, bundle_links=bundle_links).write.parquet(path)
         got = with_link_scores(spark.read.parquet(path), size).orderBy("doc_id").collect()
         columns = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "groups"]
-        assert [tuple(r[c] for c in columns) for r in got] == list(by_hand(TEXTS))
+        assert [tuple(r[c] for c in columns) for r in got] == expected
 
 
 def test_no_documents(spark):
