@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,15 +49,15 @@ def pack_ids(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     rows = rows - head["low"][:, None]
     rank = int(SHARE * (BLOCK - 1))
     head["width"] = width = np.frexp(np.partition(rows, rank, axis=1)[:, rank].astype(float))[1]
-    block, place = np.nonzero(rows.astype(np.uint64) >> width.astype(np.uint64)[:, None])
+    block, place = np.nonzero(rows > (2 ** width.astype(np.int64) - 1).astype(np.uint32)[:, None])
     head["odd"] = odd = np.bincount(block, minlength=n)
     behind = HEAD.itemsize + BLOCK // 8 * width
     start = np.r_[0, np.cumsum(behind + 5 * odd)].astype(np.int64)
     out = np.zeros(start[-1], np.uint8)
     out[start[:-1, None] + np.arange(HEAD.itemsize)] = head.view(np.uint8).reshape(n, HEAD.itemsize)
     for w in np.unique(width[width > 0]).tolist():
-        of = np.flatnonzero(width == w)
-        bits = np.unpackbits(rows[of].astype(">u4").view(np.uint8).reshape(len(of), BLOCK, 4), axis=2)[:, :, 32 - w:]
+        of, size = np.flatnonzero(width == w), 2 if w <= 16 else 4
+        bits = np.unpackbits(rows[of].astype(f">u{size}").view(np.uint8).reshape(len(of), BLOCK, size), axis=2)[:, :, 8 * size - w:]
         out[start[of, None] + HEAD.itemsize + np.arange(BLOCK // 8 * w)] = np.packbits(bits.reshape(len(of), -1), axis=1)
     nth = np.arange(len(block)) - (np.cumsum(odd) - odd)[block]
     at = start[block] + behind[block]
@@ -77,11 +77,11 @@ def unpack_ids(blocks: bytes, start: np.ndarray, begin: int, end: int) -> np.nda
     width, odd = head["width"].astype(np.int64), head["odd"].astype(np.int64)
     rows = np.zeros((n, BLOCK), np.uint32)
     for w in np.unique(width[width > 0]).tolist():
-        of = np.flatnonzero(width == w)
-        bits = np.zeros((len(of), BLOCK, 32), np.uint8)
+        of, size = np.flatnonzero(width == w), 2 if w <= 16 else 4
+        bits = np.zeros((len(of), BLOCK, 8 * size), np.uint8)
         packed = data[start[of, None] + HEAD.itemsize + np.arange(BLOCK // 8 * w)]
-        bits[:, :, 32 - w:] = np.unpackbits(packed, axis=1).reshape(len(of), BLOCK, w)
-        rows[of] = np.packbits(bits, axis=2).view(">u4")[:, :, 0]
+        bits[:, :, 8 * size - w:] = np.unpackbits(packed, axis=1).reshape(len(of), BLOCK, w)
+        rows[of] = np.packbits(bits, axis=2).view(f">u{size}")[:, :, 0]
     block = np.repeat(np.arange(n), odd)
     nth = np.arange(len(block)) - (np.cumsum(odd) - odd)[block]
     at = (start + HEAD.itemsize + BLOCK // 8 * width)[block]
@@ -97,9 +97,13 @@ class _Ids:
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.cache = ChunkCache(self._encode)
 
-    def _encode(self, chunks: list[str]) -> Iterator[bytes]:
-        for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False):
-            yield np.array(e.ids, "<u4").tobytes()
+    def _encode(self, chunks: list[str]) -> list[bytes]:
+        if not chunks:
+            return []
+        found = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        cuts = np.searchsorted(np.array(found.word_ids), np.arange(len(chunks) + 1)).tolist()
+        raw = np.array(found.ids, "<u4").tobytes()
+        return [raw[4 * a:4 * b] for a, b in pairwise(cuts)]
 
     def of(self, texts: list[str]) -> list[bytes]:
         return list(map(b"".join, self.cache.of(texts)))
