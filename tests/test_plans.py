@@ -58,3 +58,21 @@ def test_mark_is_strict_and_reaches_back_to_its_day(spark):
     assert silver_scan(spark, f"{base}/silver", "climate").count() == 2
     assert [r.table_name for r in loader.report([]).collect()] == []
     assert dt.date(2026, 3, 15) == silver_scan(spark, f"{base}/silver", "weather").select(F.min("day")).first()[0]
+
+
+def test_a_reading_ahead_of_its_time_waits_for_the_limit(spark):
+    from nimbuslake.plans.incremental import scheduled_loads
+    noon = 1773154800  # 2026-03-10 12:00:00 local
+    day = 86_400
+    rows = [("P", "2026-03-10", at(noon + 60), {"current": {"dt": noon}}),
+            ("P", "2026-03-10", at(noon + 60), {"current": {"dt": noon + 5 * day}}),     # a clock five days ahead
+            ("P", "2026-03-10", at(noon + 60), {"current": {"dt": 4070908800}}),         # and one dated 2099
+            ("P", "2026-03-12", at(noon + 2 * day), {"current": {"dt": noon + 2 * day}}),
+            ("P", "2026-03-12", at(noon + 2 * day), {"current": {"dt": noon - day}}),    # late: at or before the mark
+            ("P", "2026-03-12", at(noon + 2 * day), {"current": {"dt": None}}),
+            ("P", "2026-03-16", at(noon + 6 * day), {"current": {"dt": noon + 6 * day}})]
+    base = new_work_dir(spark, "lake")
+    loader = IncrementalLoader(spark, f"{base}/silver", f"{base}/state")
+    loads = scheduled_loads(loader, observations(spark, rows), ["2026-03-10", "2026-03-12", "2026-03-13", "2026-03-16"]).collect()
+    assert [(r.climate_rows, r.weather_rows, r.alert_rows, r.held_back, r.missed, r.mark) for r in loads] == [
+        (1, 1, 0, 2, 0, noon), (1, 1, 0, 2, 1, noon + 2 * day), (0, 0, 0, 2, 0, noon + 2 * day), (2, 2, 0, 1, 0, noon + 6 * day)]
