@@ -4,6 +4,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from nimbuslake.operators import approx as ap
 from nimbuslake.operators import geo
 from nimbuslake.operators import ingest as ing
 from nimbuslake.operators import quality as q
+from nimbuslake.plans import polling
 from nimbuslake.sources import tables
 from nimbuslake.sources.bronze import bronze_sink, flatten_observation
 from nimbuslake.sources.storage import new_work_dir
@@ -30,9 +33,13 @@ def _obs(spark, d):
 
 # ---- ingest --------------------------------------------------------------------------
 
-def resolve_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requested place names matched to registry rows; unknown names keep NULL coordinates."""
-    return ing.resolve_locations(tables.poll_responses(spark, tables_dir), tables.locations(spark, tables_dir))
+def resolve_locations(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Requested place names matched to registry rows; unknown names keep NULL
+    coordinates or, if ``strict``, fail the job."""
+    names, registry = tables.poll_responses(spark, tables_dir), tables.locations(spark, tables_dir)
+    if strict:
+        ing.require_known(names, registry)
+    return ing.resolve_locations(names, registry)
 
 
 def request_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,20 +47,30 @@ def request_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.request_urls(tables.locations(spark, tables_dir))
 
 
-def fetch_observations(spark: SparkSession, tables_dir: str, transport=None) -> DataFrame:
-    """Request current weather for every registry place on executors and keep status and body.
+def fetch_observations(spark: SparkSession, tables_dir: str, transport=None, api_key: str = "", poll_id: int = 1) -> DataFrame:
+    """Request current weather for every registry place on executors, as one
+    poll, and keep status and body in the form that ``status_gate`` takes.
 
     The responses are written once, so using the result twice does not repeat the requests."""
-    transport = transport or ing.HttpTransport(timeout=5.0)
-    fetched = ing.fetch_observations(ing.request_urls(tables.locations(spark, tables_dir)), transport)
+    transport = transport or ing.HttpTransport(api_key, timeout=5.0)
+    requests = ing.request_urls(tables.locations(spark, tables_dir)).select(
+        F.col("location_id").alias("response_id"), F.lit(poll_id).cast("bigint").alias("poll_id"),
+        F.col("name").alias("location_name"), "location_id", "url")
+    fetched = ing.fetch_observations(requests, transport)
     path = new_work_dir(spark, "responses")
     fetched.write.parquet(path)
-    return spark.read.schema(ing.FETCH_SCHEMA).parquet(path)
-
-
-def status_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each API response flagged with whether its whole poll succeeded."""
-    gated = ing.status_gate(tables.poll_responses(spark, tables_dir))
+    return spark.read.schema(fetched.schema).parquet(path)
+
+
+def status_gate(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Each API response flagged with whether its whole poll succeeded. Failing
+    responses are written to a table of their own, statuses and bodies included;
+    if ``strict``, any of them fails the job."""
+    responses = tables.poll_responses(spark, tables_dir)
+    if strict:
+        ing.require_all_accepted(responses)
+    ing.rejected_polls(responses).write.parquet(new_work_dir(spark, "rejected-polls"))
+    gated = ing.status_gate(responses)
     return gated.select("response_id", "poll_id", "accepted", "status_code")
 
 
@@ -295,3 +312,20 @@ def expired_alerts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event type: how long after their start alerts are first seen in observations."""
     return al.alert_arrival_delay(_obs(spark, tables_dir))
+
+
+# ---- the whole chain -------------------------------------------------------------
+
+def poll_to_silver(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """All recorded polls run again, from place names to silver tables, with the
+    recorded calls in place of the API; rows appended per table and partition."""
+    calls = tables.recorded_calls(spark, tables_dir)
+    run = polling.poll_to_silver(calls, tables.locations(spark, tables_dir), partial(ing.replayed, recorded=calls),
+                                 new_work_dir(spark, "lake"), strict)
+    run.log()
+    return run.report()
+
+
+def sent_url_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each recorded call: is its URL the registry's, and did it write out an API key?"""
+    return ing.sent_url_audit(tables.recorded_calls(spark, tables_dir), tables.locations(spark, tables_dir))

@@ -81,6 +81,10 @@ TABLE_SCHEMAS = {
         _f("path", S), _f("capital", S), _f("date", DATE), _f("landed_at", TS), _f("content", S),
     ]),
     "observations": OBSERVATION_SCHEMA,
+    "recorded_calls": T.StructType([
+        _f("call_id", L), _f("poll_id", L), _f("location_name", S), _f("requested_at", TS), _f("url", S),
+        _f("status_code", I), _f("body", S),
+    ]),
     "ingest_runs": T.StructType([
         _f("run_id", L), _f("attempt", I), _f("started_at", TS), _f("finished_at", TS),
         _f("status", S), _f("last_ingestion_at", S), _f("rows_read", L),

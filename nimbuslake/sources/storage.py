@@ -50,6 +50,12 @@ class Files:
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 
+    def new_folder(self, parent: str) -> str:
+        """A fresh folder under ``parent``, unique to this call."""
+        path = f"{parent.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+        self.mkdirs(path)
+        return path
+
     def delete(self, path: str) -> None:
         """Recursively delete a path this library created."""
         fs = self._fs(path)

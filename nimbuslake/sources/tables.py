@@ -32,3 +32,7 @@ def ingest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def condition_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "condition_codes")
+
+
+def recorded_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "recorded_calls")

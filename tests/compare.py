@@ -8,7 +8,8 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["locations", "poll_responses", "bronze_files", "observations", "ingest_runs", "condition_codes"]
+TABLES = ["locations", "poll_responses", "bronze_files", "observations", "ingest_runs", "condition_codes",
+          "recorded_calls", "station_readings"]
 
 
 def _norm(v, digits: int = 6):
