@@ -5,7 +5,7 @@ import os
 import pytest
 
 from nimbuslake.oracle import ORACLE_SQL
-from nimbuslake.plans import report_jobs, silver_jobs
+from nimbuslake.plans import gold, report_jobs, silver_jobs
 from tests.compare import assert_same
 
 RENAMED = {"silver_sink": silver_jobs.silver_sink_job, "silver_scan": silver_jobs.silver_scan_job}
@@ -14,7 +14,7 @@ RENAMED = {"silver_sink": silver_jobs.silver_sink_job, "silver_scan": silver_job
 def job(name):
     if name in RENAMED:
         return RENAMED[name]
-    for mod in (silver_jobs, report_jobs):
+    for mod in (silver_jobs, report_jobs, gold):
         if hasattr(mod, name):
             return getattr(mod, name)
     raise KeyError(name)
