@@ -1,44 +1,45 @@
 """Stateful monitors over arriving observations.
 
 Aggregates without a watermark keep their state in the checkpoint for as
-long as the query runs, so late files still update old groups. Results are
-emitted in update mode to an *update log*: each micro-batch writes the groups
-it changed under ``batch_id=N``, replacing whatever a failed attempt of the
-same batch wrote, so replays are idempotent. The current result is the
-latest version of each group."""
+long as the query runs, so late files still update old groups. Each micro-batch
+writes the groups it changed as one update of a keyed table, which merges its
+updates from time to time: reading the result costs the same however long the
+query has run. A repeated micro-batch replaces its own update.
+
+Alerts are different: each is written once, when it first arrives."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from nimbuslake.functions import time as tm
 from nimbuslake.functions.alerts import ALERT_IDENTITY
 from nimbuslake.functions.readings import clean_double
+from nimbuslake.functions.shipping import ship_by_value
+from nimbuslake.sources.keyed import KeyedTable
 
 
-def update_log_writer(root: str):
-    """foreachBatch function writing one micro-batch of updated groups."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-    return write
+def read_groups(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
+    """The latest state of every group of a monitor."""
+    return KeyedTable(spark, root, keys, schema).read()
 
 
-def read_update_log(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
-    """Latest version of every group in an update log."""
-    full = f"{schema}, batch_id BIGINT"
-    log = spark.read.schema(full).parquet(root)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
+def _triggered(writer, trigger: str | None) -> StreamingQuery:
+    return (writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)).start()
 
 
-def _start(agg: DataFrame, root: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
-    w = agg.writeStream.outputMode("update").foreachBatch(update_log_writer(root)).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
-    return w.start()
+def _start(agg: DataFrame, root: str, keys: list[str], schema: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
+    table = KeyedTable(agg.sparkSession, root, keys, schema)
+    return _triggered(agg.writeStream.outputMode("update").foreachBatch(table.update).option("checkpointLocation", checkpoint), trigger)
 
 
+HOURLY_KEYS = ["capital", "window_start"]
 HOURLY_SCHEMA = "capital STRING, window_start BIGINT, observations BIGINT, avg_temp DOUBLE, max_temp DOUBLE"
 
 
@@ -52,24 +53,41 @@ def hourly_stats(stream: DataFrame) -> DataFrame:
 
 
 def start_hourly_stats(stream: DataFrame, root: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    return _start(hourly_stats(stream), root, checkpoint, trigger)
+    return _start(hourly_stats(stream), root, HOURLY_KEYS, HOURLY_SCHEMA, checkpoint, trigger)
 
 
 ALERT_DEDUP_SCHEMA = ("capital STRING, sender_name STRING, event STRING, start BIGINT, `end` BIGINT, "
                       "first_landed_at TIMESTAMP")
 
 
+def _first_arrival(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The key's row with its earliest landing time, unless it was seen before."""
+    if not state.exists:
+        state.update((True,))
+        yield pd.DataFrame({c: [k] for c, k in zip(ALERT_IDENTITY, key, strict=True)} | {"first_landed_at": [min(r["landed_at"].min() for r in rows)]})
+
+
 def alert_first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each alert identity with the earliest landing time of an observation carrying it."""
+    """Each alert identity once, with the earliest landing time among the rows
+    that it first arrives with. All that is kept of an alert is that it was seen."""
     el = stream.where(F.col("current.dt").isNotNull()).select("capital", "landed_at", F.explode("alerts").alias("a"))
     el = el.select("capital", "landed_at", *[F.col(f"a.{f}").alias(f) for f in ALERT_IDENTITY[1:]])
-    return el.groupBy(*ALERT_IDENTITY).agg(F.min("landed_at").alias("first_landed_at"))
+    return el.groupBy(*ALERT_IDENTITY).applyInPandasWithState(_first_arrival, ALERT_DEDUP_SCHEMA, "seen BOOLEAN", "append", "NoTimeout")
 
 
-def start_alert_dedup(stream: DataFrame, root: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    return _start(alert_first_arrivals(stream), root, checkpoint, trigger)
+def start_alert_dedup(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Append new alerts to Parquet files at ``path``. The file sink commits each
+    micro-batch once, so a restart adds no second row for an alert."""
+    w = (alert_first_arrivals(stream).writeStream.format("parquet").option("path", path)
+         .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _triggered(w, trigger)
 
 
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ALERT_DEDUP_SCHEMA).parquet(path)
+
+
+LATE_KEYS = ["landing_hour"]
 LATE_SCHEMA = "landing_hour TIMESTAMP, rows BIGINT, late_rows BIGINT, missing_dt_rows BIGINT"
 
 
@@ -85,7 +103,7 @@ def late_monitor(stream: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
 
 
 def start_late_monitor(stream: DataFrame, root: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    return _start(late_monitor(stream), root, checkpoint, trigger)
+    return _start(late_monitor(stream), root, LATE_KEYS, LATE_SCHEMA, checkpoint, trigger)
 
 
 WATERMARKED_SCHEMA = ("capital STRING, window_start BIGINT, window_end BIGINT, observations BIGINT, "
@@ -113,5 +131,7 @@ def hourly_watermarked(stream: DataFrame, delay: str = "2 hours") -> DataFrame:
 def start_hourly_watermarked(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     w = (hourly_watermarked(stream).writeStream.format("parquet").option("path", path)
          .option("checkpointLocation", checkpoint).outputMode("append"))
-    w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
-    return w.start()
+    return _triggered(w, trigger)
+
+
+ship_by_value(__name__)
