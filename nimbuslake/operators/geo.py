@@ -9,11 +9,16 @@ first, so a stack of duplicates does not multiply the candidate pairs."""
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nimbuslake import DEFAULT_TZ
+from nimbuslake.functions import time as tm
 from nimbuslake.functions.geo import EARTH_RADIUS_KM, chord_for_arc_km, haversine_km, unit_xyz_km, valid_coordinates
+from nimbuslake.operators.components import connected_components
+from nimbuslake.operators.dedup import distinct_rows
 
 _OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
 
@@ -102,26 +107,6 @@ def nearest_location(spark: SparkSession, locations: DataFrame) -> DataFrame:
         "location_id", F.col("_b.id").alias("nearest_id"), F.col("_b.km").alias("distance_km"))
 
 
-def _components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Connected components by iterated smallest-label propagation.
-
-    ``nodes`` has ``gid``; ``edges`` has ``a`` and ``b`` (both directions not
-    needed). Each round sends every node the smallest label among its
-    neighbours; labels are checkpointed so lineage stays one round deep."""
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = nodes.select("gid", F.col("gid").alias("label")).checkpoint()
-    while True:
-        incoming = und.join(labels.select(F.col("gid").alias("b"), F.col("label").alias("nl")), "b").groupBy("a").agg(
-            F.min("nl").alias("nl"))
-        new = (labels.join(incoming.withColumnRenamed("a", "gid"), "gid", "left")
-               .select("gid", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.col("nl") < F.col("label")).alias("_changed"))).checkpoint()
-        changed = new.where("_changed").limit(1).count() > 0
-        labels = new.drop("_changed")
-        if not changed:
-            return labels
-
-
 def location_clusters(spark: SparkSession, locations: DataFrame, link_km: float = 50.0) -> DataFrame:
     """Clusters of valid places linked by chains of places at most ``link_km`` apart."""
     valid = locations.where(valid_coordinates(F.col("latitude"), F.col("longitude")))
@@ -130,7 +115,69 @@ def location_clusters(spark: SparkSession, locations: DataFrame, link_km: float
     cand = _candidates(groups, groups, side)
     edges = cand.where((F.col("km") <= link_km) & (F.col("q_gid") < F.col("gid"))).select(
         F.col("q_gid").alias("a"), F.col("gid").alias("b")).distinct()
-    labels = _components(spark, groups.select("gid"), edges)
+    linked = connected_components(edges).withColumnRenamed("node", "gid")
+    labels = groups.select("gid").join(linked, "gid", "left").select("gid", F.coalesce("component", "gid").alias("label"))
     members = valid.join(groups.select("latitude", "longitude", "gid"), ["latitude", "longitude"]).join(labels, "gid")
     sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return members.join(sizes, "label").select("location_id", F.col("label").alias("component_id"), "component_size")
+
+
+def k_nearest(spark: SparkSession, locations: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` valid places nearest to each valid place (fewer, if there are no
+    more), with their ``distance_km``; of equally far ones those with smaller ids.
+
+    Places at the same coordinates share one list of ``k`` + 1, themselves
+    included, and put no more than ``k`` + 1 of themselves into others' lists. A
+    list is complete once it is full and its last entry lies within one cell
+    side; the others go on with cells twice as wide. Each list is cut to its
+    length before it is shuffled."""
+    valid = locations.where(valid_coordinates(F.col("latitude"), F.col("longitude")))
+    groups = coordinate_groups(locations).checkpoint()
+    here = ["latitude", "longitude"]
+    members = valid.join(groups.select(*here, "gid"), here).select("gid", "location_id").checkpoint()
+    nth = F.row_number().over(Window.partitionBy("gid").orderBy("location_id"))
+    listed = members.withColumn("_n", nth).where(F.col("_n") <= k + 1).select("gid", F.col("location_id").alias("neighbour_id")).checkpoint()
+    n, widest = max(groups.count(), 1), 2 * EARTH_RADIUS_KM
+    side = min(max(math.sqrt(4 * math.pi * EARTH_RADIUS_KM ** 2 / n) / 8, 0.5), widest)
+    pending, lists = groups.select("gid", *here, "x", "y", "z"), []
+    while True:
+        own = pending.select(F.col("gid").alias("q_gid"), "gid", F.lit(0.0).alias("chord"), F.lit(0.0).alias("km"))
+        near = _candidates(pending, groups, side).unionByName(own).join(listed, "gid")
+        place = F.row_number().over(Window.partitionBy("q_gid").orderBy("km", "neighbour_id"))
+        best = near.withColumn("_n", place).where(F.col("_n") <= k + 1).drop("gid").checkpoint()
+        full = best.groupBy("q_gid").agg(F.count(F.lit(1)).alias("n"), F.max("chord").alias("chord"))
+        if side < widest:
+            full = full.where((F.col("n") == k + 1) & (F.col("chord") <= side * (1 - 1e-9)))
+        lists.append(best.join(full.select("q_gid"), "q_gid", "left_semi"))
+        pending = pending.join(full.select(F.col("q_gid").alias("gid")), "gid", "left_anti").checkpoint()
+        if pending.isEmpty():
+            break
+        side = min(side * 2, widest)
+    found = reduce(DataFrame.unionByName, lists)
+    others = members.join(found.withColumnRenamed("q_gid", "gid"), "gid").where("location_id <> neighbour_id")
+    nth = F.row_number().over(Window.partitionBy("location_id").orderBy("km", "neighbour_id"))
+    return others.withColumn("_n", nth).where(F.col("_n") <= k).select("location_id", "neighbour_id", F.col("km").alias("distance_km"))
+
+
+def neighbour_temperatures(spark: SparkSession, obs: DataFrame, locations: DataFrame, k: int = 5, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each place's mean temperature per local day beside the plain mean of its
+    ``k`` nearest places' means that day. A station that stands elsewhere than
+    the registry says, or measures wrongly, differs day after day.
+
+    A name stands for its valid registry row with the greatest id. Repeated
+    observations count once."""
+    valid = locations.where(valid_coordinates(F.col("latitude"), F.col("longitude")))
+    places = valid.groupBy("name").agg(F.max(F.struct("location_id", "latitude", "longitude")).alias("r")).select("name", "r.*").checkpoint()
+    names = places.select("location_id", "name")
+    near = (k_nearest(spark, places, k).join(names, "location_id").select(F.col("name").alias("capital"), F.col("neighbour_id").alias("location_id"))
+            .join(names, "location_id").select("capital", F.col("name").alias("neighbour")))
+    temp = F.col("current.temp")
+    timed = obs.where(F.col("current.dt").isNotNull() & temp.isNotNull() & ~F.isnan(temp)).join(
+        names.select(F.col("name").alias("capital")), "capital", "left_semi")
+    rows = distinct_rows(timed, ["capital", tm.local_day("current.dt", tz).alias("day"), temp.alias("temp")])
+    days = rows.groupBy("capital", "day").agg(F.avg("temp").alias("avg_temp")).checkpoint()
+    around = days.select(F.col("capital").alias("neighbour"), "day", F.col("avg_temp").alias("t")).join(near, "neighbour")
+    means = around.groupBy("capital", "day").agg(F.count(F.lit(1)).alias("neighbours"), F.avg("t").alias("neighbour_temp"))
+    return days.join(means, ["capital", "day"], "left").select(
+        "capital", "day", "avg_temp", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), "neighbour_temp",
+        (F.col("avg_temp") - F.col("neighbour_temp")).alias("difference"))

@@ -256,6 +256,11 @@ def location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.location_clusters(spark, tables.locations(spark, tables_dir))
 
 
+def neighbour_temperature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each place's daily mean temperature against that of its five nearest places."""
+    return geo.neighbour_temperatures(spark, _obs(spark, tables_dir), tables.locations(spark, tables_dir))
+
+
 # ---- estimates -------------------------------------------------------------------
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

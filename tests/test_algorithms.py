@@ -128,3 +128,20 @@ def test_lateness_counts_parts_of_a_second(spark):
     from nimbuslake.functions.time import landed_later_than
     rows = spark.sql("select timestamp_micros(3600500000) landed_at, 0L dt union all select timestamp_micros(3600000000), 0L")
     assert sorted(r[0] for r in rows.select(landed_later_than(rows.dt, 3600)).collect()) == [False, True]
+
+
+def test_k_nearest_matches_brute_force(spark):
+    """A dense town, far villages, and more places at one spot than a list holds."""
+    rnd = random.Random(5)
+    pts = [(i, -23.5 + rnd.uniform(-0.05, 0.05), -46.6 + rnd.uniform(-0.05, 0.05)) for i in range(1, 60)]
+    pts += [(i, rnd.uniform(-60, 60), rnd.uniform(-180, 180)) for i in range(60, 75)]
+    pts += [(i, 10.0, 20.0) for i in range(75, 85)] + [(90, None, 1.0), (91, 10.0, 21.0), (92, 10.0, 19.0)]
+    df = spark.createDataFrame(pts, "location_id BIGINT, latitude DOUBLE, longitude DOUBLE")
+    got = {}
+    for r in geo.k_nearest(spark, df, 5).collect():
+        got.setdefault(r.location_id, set()).add(r.neighbour_id)
+    valid = [p for p in pts if p[1] is not None]
+    want = {i: {j for _, j in sorted((round(_haversine((a, b), (c, d)), 9), j) for j, c, d in valid if j != i)[:5]} for i, a, b in valid}
+    assert got == want
+    few = geo.k_nearest(spark, df.where("location_id IN (1, 60, 90)"), 5).collect()
+    assert sorted((r.location_id, r.neighbour_id) for r in few) == [(1, 60), (60, 1)]

@@ -20,6 +20,8 @@ def job(name):
     raise KeyError(name)
 
 
+#: Decimals compared, where means of few values often lie half way between two roundings.
+DIGITS = {"neighbour_temperature_check": 9}
 SCALES = os.environ.get("ORACLE_SCALES", "sf0.001,odd").split(",")
 
 
@@ -28,4 +30,4 @@ SCALES = os.environ.get("ORACLE_SCALES", "sf0.001,odd").split(",")
 def test_matches_expected_sql(spark, name, scale):
     from tests.conftest import data_root
     tables_dir = str(data_root() / scale)
-    assert_same(job(name)(spark, tables_dir), tables_dir, ORACLE_SQL[name])
+    assert_same(job(name)(spark, tables_dir), tables_dir, ORACLE_SQL[name], DIGITS.get(name, 6))
