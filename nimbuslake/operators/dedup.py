@@ -1,14 +1,10 @@
 """Exact removal of repeated rows without shuffling whole rows.
 
-Counting "each distinct stored row once" with ``dropDuplicates()`` shuffles
-every column, including long alert texts, even when a report needs four
-readings. Here each row gets a 128-bit fingerprint of all its columns
-(floating values normalised first, so NaN equals NaN and -0.0 equals 0.0 as
-in Spark's own grouping). Only the fingerprints are shuffled to find those
-that repeat. A row whose fingerprint is unique cannot equal any other row and
-passes straight through, projected to the needed columns. Rows whose
-fingerprint repeats are deduplicated exactly on all columns, so a hash
-collision can cost work but never change the result."""
+Reports count each distinct stored row once but need few of its columns. So
+each row is reduced to those columns and a 256-bit digest of all columns, and
+repeated digests are dropped: one scan and one narrow shuffle, with copies
+already combined before it. Rows are told apart as Spark's own grouping does:
+NULL equals NULL, NaN equals NaN and -0.0 equals 0.0."""
 
 from __future__ import annotations
 
@@ -18,42 +14,29 @@ from pyspark.sql import types as T
 
 
 def _normalised(c: Column, dtype: T.DataType) -> Column:
+    """``c`` in a form whose JSON text is equal exactly where values are."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return (F.when(F.isnan(c), F.lit(float("nan")).cast(dtype))
                 .when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c))
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c)
     if isinstance(dtype, T.StructType):
         fields = [_normalised(c.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]
-        return F.when(c.isNull(), F.lit(None).cast(dtype)).otherwise(F.struct(*fields))
+        return F.when(c.isNotNull(), F.struct(*fields))
     if isinstance(dtype, T.ArrayType):
         return F.transform(c, lambda e: _normalised(e, dtype.elementType))
     return c
 
 
-def fingerprint(df: DataFrame) -> list[Column]:
-    """Two independent 64-bit hashes of the whole normalised row."""
-    row = F.struct(*[_normalised(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
-    return [F.xxhash64(row).alias("_fp1"), F.xxhash64(F.lit("nimbuslake"), row).alias("_fp2")]
+def row_digest(df: DataFrame) -> Column:
+    """A SHA-256 digest of the whole row. It is taken of the row's JSON text, where
+    a NULL leaves its field out, so equal values in other columns differ."""
+    return F.sha2(F.to_json(F.struct(*[_normalised(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])), 256)
 
 
 def distinct_rows(df: DataFrame, keep: list[Column | str]) -> DataFrame:
-    """One row per distinct row of ``df`` (all columns equal, NULL = NULL,
-    NaN = NaN), projected to ``keep``."""
-    keyed = df.select("*", *fingerprint(df))
-    repeated = (keyed.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("_fp1", "_fp2"))
-    unique = keyed.join(repeated, ["_fp1", "_fp2"], "left_anti").select(*keep)
-    copies = (keyed.join(repeated, ["_fp1", "_fp2"], "left_semi").drop("_fp1", "_fp2")
-              .dropDuplicates().select(*keep))
-    return unique.unionByName(copies)
-
-
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """Only the rows whose fingerprint occurs more than once (all copies of
-    repeated rows are among them), found by shuffling fingerprints alone."""
-    keyed = df.select("*", *fingerprint(df))
-    repeated = (keyed.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("_fp1", "_fp2"))
-    return keyed.join(repeated, ["_fp1", "_fp2"], "left_semi").drop("_fp1", "_fp2")
+    """One row per distinct row of ``df``, projected to ``keep``."""
+    return df.select(*keep, row_digest(df).alias("_digest")).distinct().drop("_digest")
 
 
 def current_subset(fields: list[str]) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nimbuslake import DEFAULT_TZ
 from nimbuslake.functions import time as tm
 from nimbuslake.functions.readings import is_finite_number
+from nimbuslake.operators.dedup import distinct_rows, row_digest
 from nimbuslake.operators.sequence import with_previous
 from nimbuslake.schemas import CURRENT_FIELDS, PAYLOAD_ARRAY_SCHEMA, PAYLOAD_FIELDS
 from nimbuslake.sources.bronze import is_whole_json, single_line
@@ -125,43 +126,26 @@ def climate_range_checks(obs: DataFrame) -> DataFrame:
 
 
 def duplicate_observations(obs: DataFrame) -> DataFrame:
-    """Groups of rows identical in every column (NULL = NULL, NaN = NaN), with their size.
-
-    Only rows whose fingerprint repeats are grouped on all their columns."""
-    from nimbuslake.operators.dedup import repeated_rows
-    obs = repeated_rows(obs)
-    return (obs.groupBy(*obs.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
-            .select("capital", F.col("current.dt").alias("dt"), "landed_at", "copies"))
+    """Groups of rows identical in every column (NULL = NULL, NaN = NaN), with their size."""
+    rows = obs.select("capital", F.col("current.dt").alias("dt"), "landed_at", row_digest(obs).alias("_digest"))
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("_digest")
 
 
 def dedup_observations(obs: DataFrame) -> DataFrame:
-    """One row per distinct stored row.
-
-    Rows whose fingerprint is unique pass through without a shuffle; only
-    candidate copies are deduplicated on all columns, where copies collapse on
-    the map side first, so a row repeated millions of times costs one row per
-    task."""
-    from nimbuslake.operators.dedup import distinct_rows
-    return distinct_rows(obs, obs.columns)
+    """One row per distinct stored row. Copies collapse before the shuffle, so a
+    row repeated millions of times costs one row per task."""
+    return obs.dropDuplicates()
 
 
 def dropped_copies(obs: DataFrame) -> int:
     """How many stored rows the deduplication removes (for the run report)."""
-    from nimbuslake.operators.dedup import repeated_rows
-    rep = repeated_rows(obs)
-    return rep.count() - rep.dropDuplicates().count()
+    return obs.groupBy(row_digest(obs)).agg((F.count(F.lit(1)) - 1).alias("n")).agg(F.sum("n")).first()[0] or 0
 
 
 def duplicate_contents(files: DataFrame) -> DataFrame:
-    """Groups of landed files whose content is byte-for-byte identical.
-
-    A first pass shuffles only two hashes and the length of each content;
-    only contents whose fingerprint repeats are compared in full."""
-    fp = [F.xxhash64("content").alias("_h1"), F.hash("content").alias("_h2"), F.length("content").alias("_len")]
-    keyed = files.select("*", *fp)
-    repeated = keyed.groupBy("_h1", "_h2", "_len").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    cand = keyed.join(repeated.select("_h1", "_h2", "_len"), ["_h1", "_h2", "_len"], "left_semi")
-    groups = cand.groupBy("content").agg(
+    """Groups of landed files whose content is identical, found by SHA-256 digests,
+    so contents aren't shuffled."""
+    groups = files.groupBy(F.sha2("content", 256)).agg(
         F.count(F.lit(1)).alias("files"),
         F.min(F.struct("landed_at", "path")).getField("path").alias("first_path"),
         F.countDistinct("capital").alias("capitals"),
@@ -254,7 +238,6 @@ def poll_latency_stats(polls: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 def fetch_delay_percentiles(obs: DataFrame) -> DataFrame:
     """Per place: distinct observations and the delay from observation to landing (p50, p95, max)."""
-    from nimbuslake.operators.dedup import distinct_rows
     rows = distinct_rows(obs.where(F.col("current.dt").isNotNull()), ["capital", "landed_at", F.col("current.dt").alias("dt")])
     d = rows.select("capital", (tm.instant_epoch_seconds("landed_at") - F.col("dt")).alias("delay"))
     return d.groupBy("capital").agg(

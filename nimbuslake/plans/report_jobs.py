@@ -4,6 +4,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from nimbuslake.sources import tables
 from nimbuslake.sources.bronze import bronze_sink, flatten_observation
 from nimbuslake.sources.storage import new_work_dir
 
+log = logging.getLogger(__name__)
+
 # Instants used by the example reports (epoch seconds).
 END_OF_PERIOD = 1774926000      # 2026-03-31 00:00:00 local
 MID_PERIOD = 1773586800         # 2026-03-15 12:00:00 local
@@ -134,8 +137,10 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def observation_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct stored observation rows, in flat form."""
-    return flatten_observation(q.dedup_observations(_obs(spark, tables_dir)))
+    """Distinct stored observation rows, in flat form. Logs how many copies were dropped."""
+    obs = _obs(spark, tables_dir)
+    log.info("copies dropped: %d", q.dropped_copies(obs))
+    return flatten_observation(q.dedup_observations(obs))
 
 
 def data_freshness(spark: SparkSession, tables_dir: str, as_of: int = END_OF_PERIOD) -> DataFrame:

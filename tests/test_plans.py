@@ -76,3 +76,22 @@ def test_a_reading_ahead_of_its_time_waits_for_the_limit(spark):
     loads = scheduled_loads(loader, observations(spark, rows), ["2026-03-10", "2026-03-12", "2026-03-13", "2026-03-16"]).collect()
     assert [(r.climate_rows, r.weather_rows, r.alert_rows, r.held_back, r.missed, r.mark) for r in loads] == [
         (1, 1, 0, 2, 0, noon), (1, 1, 0, 2, 1, noon + 2 * day), (0, 0, 0, 2, 0, noon + 2 * day), (2, 2, 0, 1, 0, noon + 6 * day)]
+
+
+def test_distinct_rows_take_one_scan_and_no_join(spark, sample_dir):
+    from nimbuslake.operators.dedup import distinct_rows
+    p = plan(distinct_rows(tables.observations(spark, sample_dir), ["capital", "landed_at"]))
+    assert p.count("FileScan") == 1 and "Join" not in p and p.count("Exchange") == 1
+
+
+def test_rows_are_told_apart_as_grouping_does(spark):
+    from nimbuslake.operators.dedup import distinct_rows
+    from nimbuslake.operators.quality import dropped_copies
+    nan, rows = float("nan"), [(None, 5, 1.0, [None, 1]), (5, None, 1.0, [None, 1]), (5, None, 1.0, [1, None]), (5, None, 1.0, None), (5, None, 1.0, [])]
+    rows += [(1, 1, nan, []), (1, 1, nan, []), (1, 1, 0.0, []), (1, 1, -0.0, []), (1, 1, None, [])]
+    df = spark.createDataFrame(rows, "a INT, b INT, x DOUBLE, l ARRAY<INT>").withColumn("s", F.struct("b", "x"))
+    df = df.unionByName(df.where("b = 5").withColumn("s", F.lit(None).cast(df.schema["s"].dataType)))
+    stamps = df.crossJoin(spark.sql("SELECT timestamp_micros(id) AS t FROM range(2)"))
+    for d in (df, stamps):
+        assert distinct_rows(d, d.columns).count() == d.dropDuplicates().count() == d.count() - dropped_copies(d)
+    assert df.dropDuplicates().count() == 9
