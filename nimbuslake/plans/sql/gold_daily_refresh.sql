@@ -9,7 +9,7 @@ warned AS (
     SELECT DISTINCT capital, day, a.sender_name, a.event, a.start, a."end" FROM (SELECT capital, day, unnest(alerts) AS a FROM o) WHERE a IS NOT NULL)
   GROUP BY ALL)
 SELECT o.capital, o.day, count(*) AS observations,
-  avg(CASE WHEN NOT isnan(o."current".temp) THEN o."current".temp END) AS avg_temp, any_value(main.main) AS main_condition,
+  avg(CASE WHEN (isfinite(o."current".temp) OR isinf(o."current".temp)) THEN o."current".temp END) AS avg_temp, any_value(main.main) AS main_condition,
   coalesce(any_value(warned.n), 0) AS alerts, max(o.landed_at) AS last_landed_at
 FROM o LEFT JOIN main ON main.capital = o.capital AND main.day = o.day LEFT JOIN warned ON warned.capital = o.capital AND warned.day = o.day
 GROUP BY o.capital, o.day

@@ -9,7 +9,7 @@ near AS (
 days AS (
   SELECT capital, CAST(make_timestamp((o."current".dt - 10800) * 1000000) AS DATE) AS day, avg(o."current".temp) AS avg_temp
   FROM (SELECT DISTINCT * FROM observations) o
-  WHERE o."current".dt IS NOT NULL AND o."current".temp IS NOT NULL AND NOT isnan(o."current".temp) AND capital IN (SELECT name FROM place)
+  WHERE o."current".dt IS NOT NULL AND o."current".temp IS NOT NULL AND (isfinite(o."current".temp) OR isinf(o."current".temp)) AND capital IN (SELECT name FROM place)
   GROUP BY ALL)
 SELECT d.capital, d.day, any_value(d.avg_temp) AS avg_temp, count(n.avg_temp) AS neighbours, avg(n.avg_temp) AS neighbour_temp,
   any_value(d.avg_temp) - avg(n.avg_temp) AS difference
