@@ -1,36 +1,39 @@
 """Joining documents by the similarity of their word n-grams.
 
-The n-grams' global order, that of their hashes, is cut into fragments, and
-each document's set falls into one part for each fragment. Sets that differ in
-at most h n-grams differ in at most h fragments, so of more fragments than that
-some parts are equal. Equal parts bring documents together into blocks
-without listing pairs. Passages that many documents share make some blocks too
-large, so a short sketch that never parts similar sets splits them first. In a
-block the overlap is counted fragment by fragment and summed for each pair. Large blocks are compared tile by tile, and only as
-many links leave a tile as connect its documents, never all pairs.
+All n-grams have one global order, rare ones first. Similar sets share one of
+their first n-grams, so documents meet under those, and what many documents have
+in common brings few together. The order comes from counts in a table of fixed
+size, over all documents.
+
+Under each n-gram every document is compared with the one of smallest id, by
+short sketches that never part similar sets. Only where this leaves several
+components is everything under that n-gram compared, tile by tile. Few links of
+each group remain; their overlaps are counted exactly, in fragments of the
+n-grams' order that are summed for each pair. A group that those links
+don't hold together is compared whole, again by tiles.
 
 Documents with equal sets are one node from the start."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from math import ceil, exp, factorial, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbuslake.llm.arrow import add_columns, documents, pieces, sorted_groups, written
+from nimbuslake.llm.arrow import documents, pieces, sorted_groups, written
 from nimbuslake.llm.words import U, mix, window_names, words_of
 from nimbuslake.operators.components import connected_components
 
 HASH_BITS = 48
 TILE = 256
 PARITY_TILE = 1024
-PARITIES = 1024
+PARITIES = 1024  #: fewest slots of a sketch
 FRAGMENT = 4096  #: n-grams counted at a time in a tile
+SLOTS = 1 << 20  #: counters that n-grams share
+COUNTERS = 1 << 14  #: counters in one row
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,116 +60,135 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return keyed & U((1 << HASH_BITS) - 1), edges
 
 
-def size_classes(largest: int) -> np.ndarray:
-    """Upper limits of set sizes that share one cut into fragments."""
-    limits = [9]
-    while limits[-1] < largest:
-        limits.append(int(limits[-1] * 1.4) + 1)
-    return np.array(limits)
-
-
-@lru_cache(maxsize=1000)
-def fragments(limit: int, least: int, differ: int) -> tuple[int, int]:
-    """How many fragments to cut sets of ``least`` to ``limit`` n-grams into, if
-    similar ones differ in at most ``differ`` of them, and the fewest n-grams
-    that make a part worth a key: so many that a tenth of the parts, or the
-    empty ones, have fewer. There are about as many spare fragments as that."""
-    def share(few: int, cuts: int) -> float:
-        mean = least / cuts
-        return sum(exp(-mean) * mean ** k / factorial(k) for k in range(few))
-
-    few = 1
-    while share(few + 1, differ + 2) < 0.1:
-        few += 1
-    spare = 1
-    for _ in range(20):
-        weak = share(few, differ + 1 + spare) * (differ + 1 + spare)
-        spare = max(spare, ceil(weak + 2 * sqrt(weak)))
-    return differ + 1 + spare, few
-
-
-def fragment_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets share at least one if their similarity is
-    ``percent`` or more and they are not equal.
-
-    A part of very few n-grams says little and gives no key. Similar sets have
-    more equal parts than there are spare fragments, so they can miss each other
-    only if both have more such parts than that. Those sets, and the smallest,
-    also give their first n-grams in the global order, of which similar sets
-    share one."""
-    n = len(hashes)
-    if not n:
-        return np.empty(0, U)
-    partner = n * 100 // percent
-    limits = size_classes(partner)
-    first = hashes[:n - -(-n * percent // 100) + 1]
-    keys = []
-    for c in range(int(np.searchsorted(limits, n)), int(np.searchsorted(limits, partner)) + 1):
-        differ = 2 * int(limits[c]) * (100 - percent) // (100 + percent)
-        if not differ:
-            continue
-        if not c:
-            keys.append(mix(first, 1))
-            continue
-        cuts, few = fragments(int(limits[c]), (int(limits[c - 1]) + 1) * percent // 100, differ)
-        part = ((hashes >> U(HASH_BITS - 32)) * U(cuts) >> U(32)).astype(np.int64)
-        begin = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-        count = np.diff(np.r_[begin, n])
-        strong = count >= few
-        named = mix(mix(np.add.reduceat(mix(hashes), begin), count.astype(U)), (part[begin] + (c << 32)).astype(U))
-        keys.append(named[strong])
-        if strong.sum() <= differ:
-            keys.append(mix(first, c + 1))
-    return np.concatenate(keys) if keys else np.empty(0, U)
+def rare_first(hashes: np.ndarray, edges: np.ndarray, level: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n-grams of each set in the global order, and how many each set
+    gives. Sets whose similarity is ``percent`` or more share one of them."""
+    size = np.diff(edges)
+    doc = np.repeat(np.arange(len(size)), size)
+    order = np.argsort((doc << 8) | level[(hashes & U(SLOTS - 1)).astype(np.int64)], kind="stable")
+    count = np.where(size, size - -(-size * percent // 100) + 1, 0)
+    return hashes[order][np.arange(len(hashes)) - edges[doc] < count[doc]], count
 
 
 def parities(hashes: np.ndarray, edges: np.ndarray) -> list[bytes]:
-    """For each set, whether the number of its n-grams in each of ``PARITIES``
-    slots is odd. Two sets differ in at least as many n-grams as parities."""
-    out = []
-    for low in range(0, len(edges) - 1, 4096):
-        part = edges[low:low + 4097]
-        row = np.repeat(np.arange(len(part) - 1), np.diff(part))
-        slot = (hashes[part[0]:part[-1]] & U(PARITIES - 1)).astype(np.int64)
-        count = np.bincount(row * PARITIES + slot, minlength=(len(part) - 1) * PARITIES)
-        out += [bits.tobytes() for bits in np.packbits((count & 1).astype(bool).reshape(-1, PARITIES), axis=1)]
+    """For each set, whether the number of its n-grams in each slot is odd. Two
+    sets differ in at least as many n-grams as parities. There are at least
+    twice as many slots as n-grams, so that long texts are told apart too."""
+    size = np.diff(edges)
+    slots = np.maximum(PARITIES, 1 << np.ceil(np.log2(np.maximum(size, 1) * 2)).astype(np.int64))
+    out: list[bytes] = [b""] * len(size)
+    for width in np.unique(slots):
+        sets = np.flatnonzero(slots == width)
+        for low in range(0, len(sets), max(1, (1 << 22) // int(width))):
+            part = sets[low:low + max(1, (1 << 22) // int(width))]
+            count = np.zeros((len(part), width), np.uint8)
+            for row, k in enumerate(part):
+                slot = (hashes[edges[k]:edges[k + 1]] & U(width - 1)).astype(np.int64)
+                count[row] = np.bincount(slot, minlength=width) & 1
+            for k, bits in zip(part, np.packbits(count, axis=1, bitorder="little"), strict=True):
+                out[k] = bits.tobytes()
+    return out
+
+
+def _folded(parity: list[bytes], size: int) -> np.ndarray:
+    """Sketches as rows of ``size`` bytes: slots that fall together are added."""
+    out = np.zeros((len(parity), size), np.uint8)
+    for row, one in enumerate(parity):
+        out[row] = np.bitwise_xor.reduce(np.frombuffer(one, np.uint8).reshape(-1, size), axis=0)
     return out
 
 
 def _described(docs: DataFrame, width: int) -> DataFrame:
-    """id, set size, two hashes of the set and its parities."""
-    def make(rows: pa.RecordBatch) -> dict:
-        hashes, edges = shingle_sets(rows.column("text"), width)
-        sums = [np.r_[U(0), np.cumsum(mix(hashes, salt))] for salt in (1, 2)]
-        signed = lambda x: x.astype(np.int64)
-        return {"n": np.diff(edges), "h1": signed(sums[0][edges[1:]] - sums[0][edges[:-1]]),
-                "h2": signed(sums[1][edges[1:]] - sums[1][edges[:-1]]), "parity": parities(hashes, edges)}
-    return add_columns(docs, make, {"n": "bigint", "h1": "bigint", "h2": "bigint", "parity": "binary"}, "text", ["id"])
-
-
-def _keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(key, id) rows that bring similar documents together.
-
-    Documents that meet already in one piece of a task are tied to the one with
-    the smallest id by a key of their own, and only that one gives the keys they
-    share. So a large group of near copies sends few rows for each key. Rows are
-    sorted, so that a task that runs again meets the same documents together."""
+    """id, set size, two hashes of the set and its parities. The last rows of
+    each task have a ``part`` and hold how many n-grams fell on its counters."""
+    schema = "id bigint, n bigint, h1 bigint, h2 bigint, parity binary, part int, counts binary"
+
     def run(batches):
+        seen = np.zeros(SLOTS, np.int64)
         for rows in pieces(batches, "text"):
             hashes, edges = shingle_sets(rows.column("text"), width)
-            keys = [fragment_keys(hashes[a:b], percent) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-            ids = np.repeat(rows.column("id").to_numpy(), [len(k) for k in keys])
-            keys = np.concatenate([*keys, np.empty(0, U)])
-            order = np.lexsort((ids, keys))
-            keys, ids = keys[order], ids[order]
-            new = np.r_[True, keys[1:] != keys[:-1]][:len(keys)]
-            least = ids[new][np.cumsum(new) - 1]
-            tied = np.unique(np.stack([ids, least])[:, ids != least], axis=1)
-            tie = mix(mix(tied[0].view(U), 1), tied[1].view(U))
-            yield pa.RecordBatch.from_arrays([pa.array(np.r_[keys[new], tie, tie].view(np.int64)),
-                                              pa.array(np.r_[ids[new], tied[0], tied[1]])], names=["key", "id"])
+            seen += np.bincount((hashes & U(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+            sums = [np.r_[U(0), np.cumsum(mix(hashes, salt))] for salt in (1, 2)]
+            h1, h2 = ((x[edges[1:]] - x[edges[:-1]]).view(np.int64) for x in sums)
+            none = pa.nulls(len(h1))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("id"), pa.array(np.diff(edges)), pa.array(h1), pa.array(h2), pa.array(parities(hashes, edges), pa.binary()),
+                 none.cast(pa.int32()), none.cast(pa.binary())], names=["id", "n", "h1", "h2", "parity", "part", "counts"])
+        for part, counts in enumerate(seen.reshape(-1, COUNTERS)):
+            if counts.any():
+                none = pa.nulls(1, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [none, none, none, none, pa.nulls(1, pa.binary()), pa.array([part], pa.int32()), pa.array([counts.tobytes()])],
+                    names=["id", "n", "h1", "h2", "parity", "part", "counts"])
+
+    return docs.mapInArrow(run, schema)
+
+
+def _levels(described: DataFrame) -> np.ndarray:
+    """For each counter the logarithm of its n-grams' number, over all documents: a megabyte."""
+    def run(batches):
+        total: dict[int, np.ndarray] = {}
+        for rows in batches:
+            for part, counts in zip(rows.column("part").to_pylist(), rows.column("counts").to_pylist(), strict=True):
+                total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
+        if total:
+            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(
+                [np.frexp(t)[1].astype(np.uint8).tobytes() for t in total.values()], pa.binary())], names=["part", "level"])
+
+    out = np.zeros((SLOTS // COUNTERS, COUNTERS), np.uint8)
+    parts = described.where("part is not null").select("part", "counts").repartition("part")
+    for part, level in parts.mapInArrow(run, "part int, level binary").collect():
+        out[part] = np.frombuffer(level, np.uint8)
+    return out.reshape(-1)
+
+
+def _keys(docs: DataFrame, width: int, percent: int, level: np.ndarray) -> DataFrame:
+    """(key, id) rows that bring similar documents together."""
+    shared = docs.sparkSession.sparkContext.broadcast(level)
+
+    def run(batches):
+        for rows in pieces(batches, "text"):
+            keys, count = rare_first(*shingle_sets(rows.column("text"), width), shared.value, percent)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.repeat(rows.column("id").to_numpy(), count))],
+                                             names=["key", "id"])
 
-    return docs.sortWithinPartitions("id").mapInArrow(run, "key bigint, id bigint")
+    return docs.mapInArrow(run, "key bigint, id bigint")
+
+
+def _likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches don't rule out that they are similar."""
+    def side(k: str) -> DataFrame:
+        return sets.select(F.col("id").alias(k), F.col("n").alias(f"n{k}"), F.col("parity").alias(f"p{k}"))
+
+    def run(batches):
+        for rows in batches:
+            na, nb = (rows.column(c).to_numpy() for c in ("na", "nb"))
+            near = np.flatnonzero(np.abs(na - nb) * (100 + percent) <= (na + nb) * (100 - percent))
+            rows = rows.take(pa.array(near))
+            keep = np.zeros(len(near), bool)
+            for k, (p, q) in enumerate(zip(rows.column("pa").to_pylist(), rows.column("pb").to_pylist(), strict=True)):
+                p, q = _folded([p, q], min(len(p), len(q)))
+                keep[k] = int(np.bitwise_count(p ^ q).sum()) * (100 + percent) <= (na[near[k]] + nb[near[k]]) * (100 - percent)
+            yield rows.select(["a", "b"]).filter(pa.array(keep))
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "na", "nb", "pa", "pb").mapInArrow(run, "a bigint, b bigint")
+
+
+def _similar_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar: overlaps are counted in fragments of the n-grams' order and summed."""
+    def run(batches):
+        for rows in pieces(batches, "ta"):
+            (x, ex), (y, ey) = (shingle_sets(rows.column(c), width) for c in ("ta", "tb"))
+            overlap, sizes = np.zeros(rows.num_rows, np.int64), np.diff(ex) + np.diff(ey)
+            pair = [np.repeat(np.arange(rows.num_rows, dtype=U), np.diff(e)) << U(HASH_BITS) | h for h, e in ((x, ex), (y, ey))]
+            for fragment in range(4):
+                a, b = (p[(p >> U(HASH_BITS - 2)) & U(3) == fragment] for p in pair)
+                both = np.sort(np.r_[a, b])
+                overlap += np.bincount((both[1:][both[1:] == both[:-1]] >> U(HASH_BITS)).astype(np.int64), minlength=rows.num_rows)
+            yield rows.select(["a", "b"]).filter(pa.array(100 * overlap >= percent * (sizes - overlap)))
+
+    text = [docs.select(F.col("id").alias(k), F.col("text").alias(f"t{k}")) for k in ("a", "b")]
+    return pairs.join(text[0], "a").join(text[1], "b").select("a", "b", "ta", "tb").mapInArrow(run, "a bigint, b bigint")
 
 
 def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -182,8 +204,13 @@ def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def _may_be_similar(sizes: np.ndarray, parity: list[bytes], percent: int) -> np.ndarray:
     """Which pairs differ in few enough parities, and in size, to be similar."""
-    bits = np.unpackbits(np.frombuffer(b"".join(parity), np.uint8).reshape(-1, PARITIES // 8), axis=1).astype(np.float32) * 2 - 1
-    differ = np.maximum((PARITIES - bits @ bits.T) / 2, np.abs(sizes[:, None] - sizes[None, :]))
+    length = np.array([len(p) for p in parity])
+    differ = np.full((len(parity), len(parity)), np.inf, np.float32)
+    for few in np.unique(length):  # longer sketches are compared anew at their own length
+        at = np.flatnonzero((length >= few) & (length * percent <= few * 200))
+        bits = np.unpackbits(_folded([parity[k] for k in at], few), axis=1).astype(np.float32) * 2 - 1
+        differ[np.ix_(at, at)] = (few * 8 - bits @ bits.T) / 2
+    differ = np.maximum(differ, np.abs(sizes[:, None] - sizes[None, :]))
     return differ * (100 + percent) <= (sizes[:, None] + sizes[None, :]) * (100 - percent)
 
 
@@ -235,11 +262,21 @@ def _links(docs: DataFrame, blocks: DataFrame, size: int, read: Callable[[pa.Tab
     return tiles.mapInArrow(run, "a bigint, b bigint")
 
 
-def _blocks(links: DataFrame) -> DataFrame:
+def _components(links: DataFrame) -> DataFrame:
     """(id, block) of the documents that the links connect."""
     return connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("block")).checkpoint()
 
 
+def _open_groups(members: DataFrame, group: str, connected: DataFrame) -> DataFrame:
+    """Groups whose members lie in more than one component; of groups with the same members, one."""
+    member = F.xxhash64("id")
+    block = F.coalesce("block", "id")
+    return (members.join(connected, "id", "left").groupBy(group)
+            .agg(F.min(block).alias("low"), F.max(block).alias("high"), F.count(F.lit(1)).alias("m"),
+                 F.min("id").alias("first"), F.bit_xor(member).alias("all"))
+            .where("low < high").groupBy("m", "first", "all").agg(F.min(group).alias(group)).select(group))
+
+
 def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every document.
 
@@ -248,11 +285,15 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, doc_id: s
     its smallest id. Documents without words stand alone. Ids are integers and
     distinct; letters A-Z count as a-z."""
     docs = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
-    sets = written(_described(docs, width), "shingle-sets")
+    described = written(_described(docs, width), "shingle-sets")
+    sets = described.where("part is null").drop("part", "counts")
     same = sets.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("first"))
-    keys = _keys(docs.join(same.select(F.col("first").alias("id")), "id", "left_semi"), width, percent)
-    near = (keys.withColumn("root", F.min("id").over(Window.partitionBy("key"))).where("id <> root")
-            .select(F.col("id").alias("a"), F.col("root").alias("b")))
+    one_each = docs.join(same.select(F.col("first").alias("id")), "id", "left_semi")
+    keys = written(_keys(one_each, width, percent, _levels(described)), "rare-shingles")
+    met = keys.groupBy("key").agg(F.min("id").alias("root"), F.count(F.lit(1)).alias("m")).where("m > 1")
+    members = written(keys.join(met, "key"), "shared-shingles")
+    pairs = members.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")).distinct()
+    likely = written(_likely_pairs(pairs, sets, percent), "likely-links")
 
     def by_parity(table: pa.Table) -> Callable[[int, int], np.ndarray]:
         sizes, parity = table.column("n").to_numpy(), table.column("parity").to_pylist()
@@ -265,8 +306,15 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, doc_id: s
             found += np.split(hashes, edges[1:-1])
         return lambda a, b: _similar(found[a:b], percent)
 
-    likely = _blocks(_links(sets.select("id", "n", "parity"), _blocks(near), PARITY_TILE, by_parity))
-    linked = connected_components(_links(docs, likely, TILE, by_overlap)).withColumnRenamed("node", "first")
+    members = members.where("m > 2").select("id", "key")
+    groups = members.join(_open_groups(members, "key", _components(likely)), "key").withColumnRenamed("key", "block")
+    likely = written(likely.unionByName(_links(sets.select("id", "n", "parity"), groups, PARITY_TILE, by_parity)).distinct(), "likely-links")
+    blocks = _components(likely)
+    links = written(_similar_pairs(likely, docs, width, percent), "similar-links")
+    rest = blocks.join(_open_groups(blocks.withColumnRenamed("block", "group"), "group", _components(links))
+                       .withColumnRenamed("group", "block"), "block").select("id", "block")
+    links = links.unionByName(_links(docs, rest, TILE, by_overlap))
+    linked = connected_components(links).withColumnRenamed("node", "first")
     named = same.join(linked, "first", "left").select("n", "h1", "h2", F.coalesce("component", "first").alias("component"))
     return sets.join(named, ["n", "h1", "h2"], "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
