@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nimbuslake import DEFAULT_TZ
 from nimbuslake.functions import time as tm
 from nimbuslake.functions.alerts import ALERT_IDENTITY
-from nimbuslake.functions.readings import is_finite_number
+from nimbuslake.functions.readings import clean_double, is_finite_number, one_hour
 from nimbuslake.functions.text import fold_accents, fold_accents_value, sender_key
 from nimbuslake.operators.sequence import asof_last, with_running
 
@@ -139,3 +139,34 @@ def alert_arrival_delay(obs: DataFrame) -> DataFrame:
         nearest_rank("delay", 0.5).cast("bigint").alias("p50_delay_seconds"),
         nearest_rank("delay", 0.95).cast("bigint").alias("p95_delay_seconds"),
         F.max("delay").alias("max_delay_seconds"))
+
+
+def alert_verification(obs: DataFrame) -> DataFrame:
+    """Each distinct alert with what its place measured while it was in force:
+    the number of observation times, the most rain and wind, and the range of
+    temperature. An alert without a valid period has no readings.
+
+    Whole days come from daily summaries and only the first and last day from
+    the readings themselves, so a long alert costs a row a day. Periods are first
+    cut to the time that the place has readings for."""
+    day_seconds = 86400
+    timed = obs.where(F.col("current.dt").isNotNull())
+    measures = {"max_rain": F.max, "max_gust": F.max, "min_temp": F.min, "max_temp": F.max}
+    again = [how(name).alias(name) for name, how in measures.items()]
+    rain, gust, temp = (clean_double(c) for c in (one_hour("current.rain"), F.col("current.wind_gust"), F.col("current.temp")))
+    readings = (timed.groupBy("capital", F.col("current.dt").alias("dt"))
+                .agg(F.max(rain).alias("max_rain"), F.max(gust).alias("max_gust"), F.min(temp).alias("min_temp"), F.max(temp).alias("max_temp"))
+                .withColumns({"day": F.floor(F.col("dt") / day_seconds), "readings": F.lit(1).cast("bigint")}))
+    days = readings.groupBy("capital", "day").agg(F.sum("readings").alias("readings"), *again)
+    covered = readings.groupBy("capital").agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
+
+    alerts = alert_identities(timed.withColumn("alerts", F.filter("alerts", lambda a: a.isNotNull())))
+    inside = (alerts.where("start < end").join(covered, "capital")
+              .withColumns({"low": F.greatest("start", "first"), "high": F.least("end", F.col("last") + 1)}).where("low < high")
+              .withColumn("day", F.explode(F.sequence(F.floor(F.col("low") / day_seconds), F.floor((F.col("high") - 1) / day_seconds)))))
+    whole = (F.col("day") * day_seconds >= F.col("low")) & ((F.col("day") + 1) * day_seconds <= F.col("high"))
+    found = [*ALERT_IDENTITY, "readings", *measures]
+    by_day = inside.where(whole).join(days, ["capital", "day"]).select(*found)
+    by_reading = inside.where(~whole).join(readings, ["capital", "day"]).where("dt >= low AND dt < high").select(*found)
+    none = alerts.select("*", F.lit(0).cast("bigint").alias("readings"), *[F.lit(None).cast("double").alias(m) for m in measures])
+    return none.unionByName(by_day).unionByName(by_reading).groupBy(*ALERT_IDENTITY).agg(F.sum("readings").alias("readings"), *again)

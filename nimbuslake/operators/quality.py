@@ -221,6 +221,28 @@ def poll_failure_summary(polls: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
                                           F.countDistinct("location_name").alias("places")))
 
 
+def poll_blockers(calls: DataFrame) -> DataFrame:
+    """Per place: the polls that it took part in, those in which it failed, those
+    that were rejected for its failure alone, and since when it has only failed.
+
+    One failing place rejects a whole poll. A place's last call in a poll counts."""
+    last = F.max_by(F.struct("status_code", "requested_at"), "call_id")
+    outcomes = (calls.groupBy("poll_id", "location_name").agg(last.alias("call"))
+                .select("poll_id", "location_name", F.col("call.requested_at").alias("at"),
+                        F.coalesce(F.col("call.status_code") == 200, F.lit(False)).alias("ok")))
+    places = outcomes.groupBy("location_name").agg(
+        F.count(F.lit(1)).alias("polls"), F.count_if(~F.col("ok")).alias("failed_polls"),
+        F.max(F.when(F.col("ok"), F.col("at"))).alias("last_success"))
+    failures = outcomes.where(~F.col("ok"))
+    alone = (failures.groupBy("poll_id").agg(F.count(F.lit(1)).alias("n"), F.min("location_name").alias("location_name"))
+             .where("n = 1").groupBy("location_name").agg(F.count(F.lit(1)).alias("blocked_alone")))
+    since = (failures.join(places, "location_name").where("last_success IS NULL OR at > last_success")
+             .groupBy("location_name").agg(F.min("at").alias("failing_since")))
+    return (places.join(alone, "location_name", "left").join(since, "location_name", "left")
+            .select("location_name", "polls", "failed_polls", F.coalesce("blocked_alone", F.lit(0)).alias("blocked_alone"),
+                    "failing_since"))
+
+
 def nearest_rank(value: str, q: float) -> Column:
     """Smallest value v such that at least ``q`` of the group's values are <= v."""
     return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {value})")

@@ -98,6 +98,11 @@ def poll_latency_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.poll_latency_stats(tables.poll_responses(spark, tables_dir))
 
 
+def poll_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places whose failing calls get whole polls rejected, and since when."""
+    return q.poll_blockers(tables.recorded_calls(spark, tables_dir))
+
+
 # ---- quality -------------------------------------------------------------------------
 
 def bronze_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,6 +329,11 @@ def alert_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return al.alert_arrival_delay(_obs(spark, tables_dir))
 
 
+def alert_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each alert against what its place measured while it was in force."""
+    return al.alert_verification(_obs(spark, tables_dir))
+
+
 # ---- the whole chain -------------------------------------------------------------
 
 def poll_to_silver(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
