@@ -26,6 +26,14 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def free_prefix(df: DataFrame) -> str:
+    """Underscores that no column of ``df`` begins with, for columns that exist only for a while."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a table in the shared working folder and read back:
     later steps start from the files, also after an executor is lost."""

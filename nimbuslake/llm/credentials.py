@@ -42,7 +42,7 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[
                    r"|(?:0?[1-9]|[12]\d|3[01])[-/.](?:0?[1-9]|1[0-2])[-/.](?:19|20)?\d\d")
 
 
-JUDGED = 1024  #: characters that tell whether a longer value is hard to guess
+WALK, TURN = 4.0, 2.0  #: bits for a keyboard walk's direction and length, and for each turn
 _REPEAT = re.compile(r"(.{1,8}?)\1{32,}", re.S)
 
 
@@ -61,9 +61,10 @@ def common_words() -> dict[str, float]:
 
 
 @lru_cache(maxsize=1)
-def _neighbours() -> set[str]:
-    near = {a + b for row in ROWS for a, b in zip(row, row[1:], strict=False)}
-    return near | {p[::-1] for p in near}
+def _steps() -> dict[str, int]:
+    """Pairs of neighbouring keys, with the direction from one to the other."""
+    right = {a + b: 1 for row in ROWS for a, b in zip(row, row[1:], strict=False)}
+    return right | {p[::-1]: -1 for p in right}
 
 
 def _brute(c: str) -> float:
@@ -71,16 +72,20 @@ def _brute(c: str) -> float:
     return math.log2(10 if c.isdigit() else 26 if c.isalpha() else 33)
 
 
-def guess_bits(value: str, words: dict[str, float] | None = None) -> float:
+def guess_bits(value: str, words: dict[str, float] | None = None, enough: float = math.inf) -> float:
     """The base-2 logarithm of how many guesses the cheapest segmentation of
-    ``value`` takes. Each segment also costs a bit for its kind. Of a long value,
-    without its long repeats, the first ``JUDGED`` characters count."""
-    ranks, near = words or common_words(), _neighbours()
-    value = _REPEAT.sub(lambda m: m[1] * 32, value)[:JUDGED]
+    ``value`` takes. Each segment also costs a bit for its kind. The whole value
+    counts, but once every way to begin it takes ``enough`` bits, the search ends
+    with what it has; of a part repeated many times, 33 copies are read."""
+    ranks, steps = words or common_words(), _steps()
+    value = _REPEAT.sub(lambda m: m[1] * 33, value)
     low = value.lower()
     longest = 20
     cost = [0.0] + [math.inf] * len(value)
+    walks = {1: math.inf, -1: math.inf}  # the cheapest way to here that is on a keyboard walk, by its direction
     for i in range(len(value)):
+        if i % 64 == 63 and (least := min(*cost[i:i + 400], *walks.values())) >= enough:
+            return least
         here = cost[i] + 1
         cost[i + 1] = min(cost[i + 1], cost[i] + _brute(value[i]) + (0.5 if value[i].isupper() else 0))
         for j in range(i + 3, min(i + longest, len(value)) + 1):
@@ -89,11 +94,10 @@ def guess_bits(value: str, words: dict[str, float] | None = None) -> float:
                 cost[j] = min(cost[j], here + ranks[low[i:j]] + capitals)
         if date := _DATE.match(value, i):
             cost[date.end()] = min(cost[date.end()], here + math.log2(365 * 60))
-        j = i + 1
-        while j < len(value) and low[j - 1] + low[j] in near:
-            j += 1
-            if j - i >= 3:  # a start, a length and the turns
-                cost[j] = min(cost[j], here + math.log2(47) + math.log2(j - i) + 1)
+        way = steps.get(low[i - 1:i + 1]) if i else None
+        # a walk goes on, turns, or began at the key before: a start, a direction and a length
+        walks = {d: min(walks[d], walks[-d] + TURN, cost[i - 1] + 1 + math.log2(47) + WALK) if d == way else math.inf for d in walks}
+        cost[i + 1] = min(cost[i + 1], *walks.values())
         for unit in range(1, min(8, (len(value) - i) // 2) + 1):
             times = 1
             while value.startswith(value[i:i + unit], i + times * unit):
@@ -120,7 +124,7 @@ def find_credentials(text: str, least_bits: float = 36.0, words: dict[str, float
             value = m[1].rstrip(".,;:!?)]}")
             start, end = m.start(1), m.start(1) + len(value)
             if (len(value) >= 6 and not any(a < end and start < b for _, a, b in taken)
-                    and guess_bits(value, words) >= least_bits):
+                    and guess_bits(value, words, least_bits) >= least_bits):
                 found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

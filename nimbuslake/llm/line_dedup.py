@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbuslake.llm.arrow import add_columns, documents, pieces, written
+from nimbuslake.llm.arrow import add_columns, documents, free_prefix, pieces, written
 
 
 def chunks(text: str) -> Iterator[tuple[int, int, str]]:
@@ -65,11 +65,12 @@ def without_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     first = shared.groupBy("h", "chunk").agg(F.min(F.struct("id", "at", "end")).alias("first"), F.count(F.lit(1)).alias("n"))
     copies = (shared.join(first.where("n > 1"), ["h", "chunk"])
               .where(F.struct("id", "at") >= F.struct("first.id", F.col("first.end").alias("at")))
-              .groupBy("id").agg(F.collect_list(F.struct("at", "end")).alias("_cut")))
+              .groupBy("id").agg(F.collect_list(F.struct("at", "end")).alias("cut")))
+    key, cut = (free_prefix(docs) + name for name in ("id", "cut"))
 
     def make(rows: pa.RecordBatch) -> dict[str, list]:
         out: dict[str, list] = {text: [], "n_lines": [], "n_cut": []}
-        for t, places in zip(rows.column(text).to_pylist(), rows.column("_cut").to_pylist(), strict=True):
+        for t, places in zip(rows.column(text).to_pylist(), rows.column(cut).to_pylist(), strict=True):
             lines = [] if t is None else t.split("\n")
             gone = {k for p in places or () for k in range(p["at"], p["end"])}
             if gone:
@@ -78,8 +79,8 @@ def without_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                 out[name].append(value)
         return out
 
-    joined = docs.drop("_cut").join(copies.withColumnRenamed("id", "_id"), F.col(doc_id) == F.col("_id"), "left").drop("_id")
-    return add_columns(joined, make, {text: "string", "n_lines": "bigint", "n_cut": "bigint"}, text).drop("_cut")
+    joined = docs.join(copies.toDF(key, cut), F.col(doc_id) == F.col(key), "left").drop(key)
+    return add_columns(joined, make, {text: "string", "n_lines": "bigint", "n_cut": "bigint"}, text).drop(cut)
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

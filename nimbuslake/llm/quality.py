@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbuslake.llm.arrow import documents
+from nimbuslake.llm.arrow import documents, free_prefix
 
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -112,16 +112,17 @@ def with_quality(docs: DataFrame, text: str = "text", most_character_distance: f
     of its words lie in repeated three-word windows. A null text has no words
     and fails. A column named ``quality`` is replaced."""
     t = F.coalesce(F.col(text), F.lit(""))
+    own = free_prefix(docs)
     # each further count looks only at what the one before left over
-    counted = docs.drop("quality").withColumns({"_size": F.length(t), "_rest": _without(t, LOWER), "_counts": _text_counts(t)})
-    counted = counted.withColumn("_marks", _without(F.col("_rest"), BLANKS))
-    rest, marks, size, counts = (F.col(c) for c in ("_rest", "_marks", "_size", "_counts"))
+    counted = docs.drop("quality").withColumns({f"{own}size": F.length(t), f"{own}rest": _without(t, LOWER), f"{own}counts": _text_counts(t)})
+    counted = counted.withColumn(f"{own}marks", _without(F.col(f"{own}rest"), BLANKS))
+    rest, marks, size, counts = (F.col(c) for c in (f"{own}rest", f"{own}marks", f"{own}size", f"{own}counts"))
     classes = {"upper": UPPER, "digits": DIGITS, "punctuation": PUNCTUATION, "symbols": SYMBOLS}
     counted = counted.withColumns(
-        {f"_{name}": F.length(marks) - F.length(_without(marks, characters)) for name, characters in classes.items()}
-        | {"_blanks": F.length(rest) - F.length(marks), "_beyond": F.length(F.regexp_replace(marks, "[\\x00-\\x7F]+", ""))})
-    known = [size - F.length(rest), *[F.col(f"_{n}") for n in ("upper", "digits", "blanks", "punctuation")]]
-    parts = F.array(*known, size - sum(known, F.lit(0)) - F.col("_beyond"), F.col("_beyond"))
+        {f"{own}{name}": F.length(marks) - F.length(_without(marks, characters)) for name, characters in classes.items()}
+        | {f"{own}blanks": F.length(rest) - F.length(marks), f"{own}beyond": F.length(F.regexp_replace(marks, "[\\x00-\\x7F]+", ""))})
+    known = [size - F.length(rest), *[F.col(f"{own}{n}") for n in ("upper", "digits", "blanks", "punctuation")]]
+    parts = F.array(*known, size - sum(known, F.lit(0)) - F.col(f"{own}beyond"), F.col(f"{own}beyond"))
     by_character = _let(F.transform(parts, lambda n: n / size), lambda p: F.least(
         *[_distance([p[i] for i in range(len(q))], list(q)) for q in CHARACTER_SHARES.values()]))
     common, words = counts["common"], counts["words"]
@@ -129,24 +130,24 @@ def with_quality(docs: DataFrame, text: str = "text", most_character_distance: f
                       for w in COMMON_WORDS])
 
     def from_language(p: Column, shares: dict[str, float]) -> Column:
-        own = [p[COMMON_WORDS.index(w)] for w in shares]
-        return _distance([*own, F.greatest(1 - sum(own, F.lit(0.0)), F.lit(0.0))], [*shares.values(), 1 - sum(shares.values())])
+        found = [p[COMMON_WORDS.index(w)] for w in shares]
+        return _distance([*found, F.greatest(1 - sum(found, F.lit(0.0)), F.lit(0.0))], [*shares.values(), 1 - sum(shares.values())])
 
     by_word = _let(found, lambda p: F.least(*[from_language(p, q) for q in WORD_SHARES.values()]))
-    counted = counted.withColumn("_far", F.struct(
+    counted = counted.withColumn(f"{own}far", F.struct(
         F.when(size >= least_characters, by_character).alias("characters"),
         F.when(words >= least_words, by_word).alias("words")))
-    far = F.col("_far")
+    far = F.col(f"{own}far")
     failed = (words < 50) | (100 * counts["repeat_words"] > 50 * words)
     far_off = F.coalesce(far["characters"] > most_character_distance, F.lit(False)) | F.coalesce(
         far["words"] > most_word_distance, F.lit(False))
     long = lambda c, name: c.cast("bigint").alias(name)
     return counted.withColumn("quality", F.struct(
-        long(words, "n_words"), long(size - F.col("_blanks"), "word_chars"), long(F.col("_symbols"), "n_symbols"),
+        long(words, "n_words"), long(size - F.col(f"{own}blanks"), "word_chars"), long(F.col(f"{own}symbols"), "n_symbols"),
         long(counts["dup_lines"], "n_dup_lines"), long(counts["repeat_words"], "n_repeat_words"),
         failed.alias("base_failed"), (~failed & ~far_off).alias("kept"),
         far["characters"].alias("character_distance"), far["words"].alias("word_distance"),
-    )).drop("_size", "_rest", "_counts", "_marks", "_blanks", "_beyond", "_far", *[f"_{n}" for n in classes])
+    )).drop(f"{own}size", f"{own}rest", f"{own}counts", f"{own}marks", f"{own}blanks", f"{own}beyond", f"{own}far", *[f"{own}{n}" for n in classes])
 
 
 def good_documents(docs: DataFrame, **options) -> DataFrame:
