@@ -77,6 +77,18 @@ def test_silver_round_trip_and_empty_table(spark):
     assert empty.count() == 0 and len(empty.columns) == 10
 
 
+def test_small_silver_rows_are_written_by_many_tasks(spark):
+    """Twelve days of one row each: bytes alone would put all their files into one task."""
+    root = new_work_dir(spark, "silver")
+    obs = golden(spark).where("capital = 'Porto_Azul'")
+    days = obs.crossJoin(spark.range(12)).withColumn(
+        "current", F.col("current").withField("dt", F.col("current.dt") + F.col("id") * 86_400)).drop("id")
+    silver_sink(climate_rows(days), root, "climate")
+    names = [f.rsplit("/", 1)[1] for f in Files(spark).glob(f"{root}/climate/*/*/*/*.parquet")]
+    assert len(names) == 12 and len({n.split("-")[1] for n in names}) > 3
+    assert Files(spark).glob(f"{root}/climate/*/*/*/.*.crc") == []
+
+
 def _report(df):
     return Counter({(r.table_name, r.capital, r.day, r.hour): r.rows for r in df.collect()})
 
