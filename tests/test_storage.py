@@ -89,6 +89,41 @@ def test_small_silver_rows_are_written_by_many_tasks(spark):
     assert Files(spark).glob(f"{root}/climate/*/*/*/.*.crc") == []
 
 
+def _child_page_faults(spark):
+    """Page faults of all processes that the JVM has started and that have ended."""
+    with open(f"/proc/{spark._jvm.java.lang.ProcessHandle.current().pid()}/stat") as f:
+        return int(f.read().rsplit(")", 1)[1].split()[8])
+
+
+def test_small_silver_files_start_no_process_each(spark):
+    obs = golden(spark).crossJoin(spark.range(200)).withColumn(
+        "current", F.col("current").withField("dt", F.col("current.dt") + F.col("id") * 3600)).drop("id")
+    root = new_work_dir(spark, "silver")
+    start = _child_page_faults(spark)
+    Files(spark).write_text(f"{root}/one file", "")
+    one = _child_page_faults(spark) - start
+    silver_sink(climate_rows(obs), root, "climate")
+    assert len(Files(spark).glob(f"{root}/climate/*/*/*/*.parquet")) == 400
+    assert _child_page_faults(spark) - start < 20 * max(one, 100)
+
+
+def test_silver_scan_takes_places_from_paths(spark):
+    """Made-up names with characters that folders escape; NULL and '' read as NULL."""
+    names = ["São Tomé", "A+B %41/=x ", "q?#[x]{y}", "", None]
+    rows = climate_rows(golden(spark)).drop("capital").crossJoin(spark.createDataFrame([(n,) for n in names], "capital STRING"))
+    root, spark_root = new_work_dir(spark, "silver"), new_work_dir(spark, "silver")
+    silver_sink(rows, root, "climate")
+    rows.write.partitionBy("capital", "day", "hour").parquet(f"{spark_root}/climate")
+    for written in (root, spark_root):
+        back = silver_scan(spark, written, "climate")
+        want = rows.withColumn("capital", F.nullif("capital", F.lit(""))).select(*back.columns)
+        assert Counter(map(tuple, back.collect())) == Counter(map(tuple, want.collect()))
+        assert back.where("day = '1999-01-01'").rdd.getNumPartitions() == 0
+        # Spark's partition discovery, quadratic in the partitions, would list them as the scan's own columns.
+        scan = next(x for x in back._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in x)
+        assert "capital#" not in scan
+
+
 def _report(df):
     return Counter({(r.table_name, r.capital, r.day, r.hour): r.rows for r in df.collect()})
 
