@@ -43,6 +43,16 @@ def test_bronze_sink_keeps_lines_and_partitions(spark):
     assert got == want
 
 
+def test_small_bronze_files_are_written_by_many_tasks(spark):
+    """Bytes alone would put the files of all days into one task."""
+    root = new_work_dir(spark, "bronze")
+    days = _files(spark).where("path = 'b/1.json'").crossJoin(spark.range(24)).withColumn("date", F.expr("date_add(date, int(id))"))
+    bronze_sink(days, root)
+    names = [f.rsplit("/", 1)[1] for f in Files(spark).glob(f"{root}/*/*/*.txt")]
+    assert len(names) == 24 and len({n.split("-")[1] for n in names}) > 3
+    assert read_bronze_lines(spark, root).where("date = '1999-01-01'").rdd.getNumPartitions() == 0
+
+
 def test_file_reader_and_column_parser_agree(spark):
     root = new_work_dir(spark, "bronze")
     bronze_sink(_files(spark), root)
