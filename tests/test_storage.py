@@ -134,6 +134,29 @@ def test_silver_scan_takes_places_from_paths(spark):
         assert "capital#" not in scan
 
 
+def test_many_small_files_are_read_by_tasks(spark):
+    """Over a thousand files of a few rows, one of them with fewer columns and an INT; names are made up for the test."""
+    names = ["São Tomé", "A+B %41/=x ", "", None]
+    rows = climate_rows(golden(spark).crossJoin(spark.range(200)).withColumn(
+        "current", F.col("current").withField("dt", F.col("current.dt") + F.col("id") * 3600)).drop("id")).drop("capital")
+    rows = rows.crossJoin(spark.createDataFrame([(n,) for n in names], "capital STRING"))
+    root = new_work_dir(spark, "silver")
+    silver_sink(rows, root, "climate")
+    older = golden(spark).limit(1)
+    climate_rows(older).drop("uvi", "rain_1h").withColumn("clouds", F.col("clouds").cast("int")).write.partitionBy(
+        "capital", "day", "hour").mode("append").parquet(f"{root}/climate")
+    back = silver_scan(spark, root, "climate")
+    assert "FileScan" not in back._jdf.queryExecution().executedPlan().toString()
+    want = rows.withColumn("capital", F.nullif("capital", F.lit(""))).select(*back.columns)
+    want = want.unionByName(climate_rows(older).withColumns({c: F.lit(None).cast("double") for c in ("uvi", "rain_1h")}))
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, want.collect()))
+    day = dt.date(2024, 12, 18)
+    some = silver_scan(spark, root, "climate", where=F.col("day") == day, columns=["capital", "hour"])
+    assert Counter(map(tuple, some.collect())) == Counter(map(tuple, want.where(F.col("day") == day).select("capital", "hour").collect()))
+    within = want.where("capital = 'São Tomé' AND hour = 3").select("capital", "day", "hour").distinct()
+    assert silver_scan(spark, root, "climate", within=within).count() == want.where("capital = 'São Tomé' AND hour = 3").count() > 0
+
+
 def _report(df):
     return Counter({(r.table_name, r.capital, r.day, r.hour): r.rows for r in df.collect()})
 
