@@ -4,24 +4,17 @@ Aggregates without a watermark keep their state in the checkpoint for as
 long as the query runs, so late files still update old groups. Each micro-batch
 writes the groups it changed as one update of a keyed table, which merges its
 updates from time to time: reading the result costs the same however long the
-query has run. A repeated micro-batch replaces its own update.
-
-Alerts are different: each is written once, when it first arrives."""
+query has run. A repeated micro-batch replaces its own update."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from nimbuslake.functions import time as tm
 from nimbuslake.functions.alerts import ALERT_IDENTITY
 from nimbuslake.functions.readings import clean_double
-from nimbuslake.functions.shipping import ship_by_value
 from nimbuslake.sources.keyed import KeyedTable
 
 
@@ -60,31 +53,21 @@ ALERT_DEDUP_SCHEMA = ("capital STRING, sender_name STRING, event STRING, start B
                       "first_landed_at TIMESTAMP")
 
 
-def _first_arrival(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The key's row with its earliest landing time, unless it was seen before."""
-    if not state.exists:
-        state.update((True,))
-        yield pd.DataFrame({c: [k] for c, k in zip(ALERT_IDENTITY, key, strict=True)} | {"first_landed_at": [min(r["landed_at"].min() for r in rows)]})
-
-
 def alert_first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each alert identity once, with the earliest landing time among the rows
-    that it first arrives with. All that is kept of an alert is that it was seen."""
+    """Each alert identity with the earliest landing time of a row that carries it."""
     el = stream.where(F.col("current.dt").isNotNull()).select("capital", "landed_at", F.explode("alerts").alias("a"))
     el = el.select("capital", "landed_at", *[F.col(f"a.{f}").alias(f) for f in ALERT_IDENTITY[1:]])
-    return el.groupBy(*ALERT_IDENTITY).applyInPandasWithState(_first_arrival, ALERT_DEDUP_SCHEMA, "seen BOOLEAN", "append", "NoTimeout")
+    return el.groupBy(*ALERT_IDENTITY).agg(F.min("landed_at").alias("first_landed_at"))
 
 
-def start_alert_dedup(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Append new alerts to Parquet files at ``path``. The file sink commits each
-    micro-batch once, so a restart adds no second row for an alert."""
-    w = (alert_first_arrivals(stream).writeStream.format("parquet").option("path", path)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _triggered(w, trigger)
+def start_alert_dedup(stream: DataFrame, root: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep a table of all alerts at ``root``. An alert that arrives again, or a
+    micro-batch that is repeated after a restart, adds no second row."""
+    return _start(alert_first_arrivals(stream), root, ALERT_IDENTITY, ALERT_DEDUP_SCHEMA, checkpoint, trigger)
 
 
-def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ALERT_DEDUP_SCHEMA).parquet(path)
+def read_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return read_groups(spark, root, ALERT_IDENTITY, ALERT_DEDUP_SCHEMA)
 
 
 LATE_KEYS = ["landing_hour"]
@@ -132,6 +115,3 @@ def start_hourly_watermarked(stream: DataFrame, path: str, checkpoint: str, trig
     w = (hourly_watermarked(stream).writeStream.format("parquet").option("path", path)
          .option("checkpointLocation", checkpoint).outputMode("append"))
     return _triggered(w, trigger)
-
-
-ship_by_value(__name__)
