@@ -14,8 +14,8 @@ from nimbuslake.plans.incremental import IncrementalLoader, backfill, silver_par
 from nimbuslake.sources import tables
 from nimbuslake.sources.bronze import bronze_sink, flatten_observation, parse_payloads, read_bronze_lines, scan_bronze
 from nimbuslake.sources.silver import compact_silver, merge_climate, partition_dirs, silver_scan, silver_sink
-from nimbuslake.sources.storage import Files, new_work_dir
-from tests.builders import PORTO_AZUL, SERRA_CLARA, at, golden
+from nimbuslake.sources.storage import Files, LocalFiles, new_work_dir
+from tests.builders import PORTO_AZUL, SERRA_CLARA, at, golden, observations
 
 # Landed files for the test: the last three are deliberately broken or off-schema.
 FILES = [
@@ -206,6 +206,18 @@ def test_compaction_leaves_one_file_per_partition(spark, sample_dir):
     assert Counter(map(tuple, silver_scan(spark, root, "climate").collect())) == before
 
 
+def test_partitions_move_as_whole_places_where_none_is_lost(spark, monkeypatch):
+    root, noon = new_work_dir(spark, "silver"), 1773154800
+    rows = [(p, "2026-03-10", at(noon), {"current": {"dt": noon + h * 3600}}) for p in ("A", "B") for h in range(0, 60, 6)]
+    silver_sink(climate_rows(observations(spark, rows)), root, "climate")
+    before, moves, rename = silver_scan(spark, root, "climate").collect(), [], LocalFiles.rename
+    monkeypatch.setattr(LocalFiles, "rename", lambda self, src, dst: (moves.append(dst), rename(self, src, dst)))
+    assert compact_silver(spark, root, "climate")["partitions"] == 20
+    assert len(moves) == 4  # each place: the old files out, the new ones in
+    compact_silver(spark, root, "climate", "capital = 'A' AND day = DATE'2026-03-11' AND hour < 12")
+    assert Counter(map(tuple, silver_scan(spark, root, "climate").collect())) == Counter(map(tuple, before))
+
+
 def test_merge_replaces_by_key_and_repeats_as_no_op(spark):
     root = new_work_dir(spark, "silver")
     obs = golden(spark)
