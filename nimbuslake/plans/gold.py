@@ -14,6 +14,7 @@ from nimbuslake import DEFAULT_TZ
 from nimbuslake.functions import time as tm
 from nimbuslake.functions.alerts import ALERT_IDENTITY
 from nimbuslake.functions.readings import clean_double, first_condition
+from nimbuslake.operators.dedup import distinct_rows
 from nimbuslake.sources.keyed import KeyedTable
 from nimbuslake.sources.storage import new_work_dir
 
@@ -26,15 +27,20 @@ def gold_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, KEYS, GOLD_SCHEMA)
 
 
+def distinct_readings(obs: DataFrame) -> DataFrame:
+    """What a gold row is made of, for each distinct row of ``obs``. Whole rows are not shuffled."""
+    warnings = F.transform("alerts", lambda a: F.when(a.isNotNull(), F.struct(*[a[f].alias(f) for f in ALERT_IDENTITY[1:]])))
+    return distinct_rows(obs, [*KEYS, "landed_at", clean_double(F.col("current.temp")).alias("temp"),
+                               first_condition().getField("main").alias("main"), warnings.alias("warnings")])
+
+
 def daily_rows(obs: DataFrame) -> DataFrame:
     """One gold row for each place and ``day`` in ``obs``; repeated rows count once.
 
     ``main_condition`` is the most frequent primary condition, of several the
     first by its bytes. ``alerts`` counts distinct warnings."""
     spark, path = obs.sparkSession, new_work_dir(obs.sparkSession, "gold-days")
-    warnings = F.transform("alerts", lambda a: F.when(a.isNotNull(), F.struct(*[a[f].alias(f) for f in ALERT_IDENTITY[1:]])))
-    narrow = obs.dropDuplicates().select(*KEYS, "landed_at", clean_double(F.col("current.temp")).alias("temp"),
-                                         first_condition().getField("main").alias("main"), warnings.alias("warnings"))
+    narrow = distinct_readings(obs)
     narrow.write.parquet(path)
     rows = spark.read.schema(narrow.schema).parquet(path)
     readings = rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("observations"), F.avg("temp").alias("avg_temp"),
@@ -55,7 +61,10 @@ def refresh_daily(gold: KeyedTable, obs: DataFrame, since, until, tz: str = DEFA
     none changed."""
     since, until = (F.lit(str(d)).cast("date") for d in (since, until))
     landed = obs.where((F.col("date") <= until) & F.col("current.dt").isNotNull()).withColumn("day", tm.local_day("current.dt", tz))
-    touched = landed.where(F.col("date") >= since).select(*KEYS).distinct()
+    # Written first, so that Spark knows how few they are and sends them to the rows, not the rows to them.
+    found = new_work_dir(gold.spark, "gold-touched")
+    landed.where(F.col("date") >= since).select(*KEYS).distinct().write.parquet(found)
+    touched = gold.spark.read.schema(landed.select(*KEYS).schema).parquet(found)
     new, old = daily_rows(landed.join(touched, KEYS, "left_semi")), gold.read()
     same = [new[c].eqNullSafe(old[c]) for c in new.columns]
     path = new_work_dir(gold.spark, "gold-changed")

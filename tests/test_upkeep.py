@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from nimbuslake import SILVER_TABLES
 from nimbuslake.operators.silver_tables import silver_rows
-from nimbuslake.plans.gold import gold_table, refresh_daily
+from nimbuslake.plans.gold import distinct_readings, gold_table, refresh_daily
 from nimbuslake.plans.repair import repair_silver
 from nimbuslake.sources import tables
 from nimbuslake.sources.keyed import KeyedTable
@@ -49,6 +49,13 @@ def test_refreshes_equal_one_build_and_repeat_as_no_op(spark, odd_dir):
     assert normalise(step.read().collect()) == normalise(whole.read().collect())
 
 
+def test_a_daily_build_shuffles_only_what_it_needs(spark, odd_dir):
+    obs = tables.observations(spark, odd_dir).withColumn("day", F.col("date"))
+    plan = distinct_readings(obs)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert len(shuffled) == 1 and "warnings" in shuffled[0] and "current#" not in shuffled[0]
+
+
 def test_keyed_table_keeps_the_latest_row_of_each_key(spark):
     table = KeyedTable(spark, new_work_dir(spark, "keyed"), ["k"], "k STRING, v INT", most=3)
     assert table.read().count() == 0 and table.last_version() == -1
